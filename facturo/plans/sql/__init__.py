@@ -3,7 +3,8 @@
 Each ``<name>.sql`` states independently what job ``<name>`` returns, over
 the stored tables registered as views under their own names.  Tests run it
 in an embedded DuckDB and compare with the Spark job.  A file may include
-the shared ledger definition with the marker ``/*LEDGER*/``.
+the shared ledger definition with the marker ``/*LEDGER*/`` and the shared
+export-row parsing with ``/*SHEET*/``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def _text(file: str) -> str:
 def load_sql(name: str) -> str:
     """The reference SQL of one job, with shared definitions inlined."""
     body = _text(f"{name}.sql")
-    return body.replace("/*LEDGER*/", _text("_ledger.sql").strip())
+    body = body.replace("/*LEDGER*/", _text("_ledger.sql").strip())
+    return body.replace("/*SHEET*/", _text("_sheet.sql").strip())
 
 
 def available() -> list[str]:
