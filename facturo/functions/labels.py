@@ -28,7 +28,8 @@ def money_label(col: Column, currency: str = "ARS") -> Column:
     """Compact money text of a decimal column."""
     cur = currency.upper()
     d_m, d_k, d_u = _DECIMALS[cur]
-    v = F.coalesce(col.cast("decimal(38,6)"), F.lit(0).cast("decimal(38,6)"))
+    # 30 digits keep 14 decimals in the scaled quotient, so rounding is exact.
+    v = F.coalesce(col.cast("decimal(30,6)"), F.lit(0).cast("decimal(30,6)"))
     a = F.abs(v)
     body = (F.when(a >= 1_000_000,
                    F.concat(F.round(a / F.lit(1_000_000), d_m).cast("string"), F.lit("M")))

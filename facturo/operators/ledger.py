@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facturo.operators.joins import broadcast_if_small
 
 UNCATEGORISED = "Sin categoría"
 UNCATEGORISED_COLOR = "#94a3b8"
@@ -23,7 +22,7 @@ UNCATEGORISED_COLOR = "#94a3b8"
 def usable_rates(rates: DataFrame) -> DataFrame:
     """One positive rate per (year, month); a zero or missing rate is unusable.
 
-    Grouping bounds the table by the calendar, which is what makes it safe to
+    Grouping bounds the table by the calendar, so it stays small enough to
     broadcast.
     """
     return (rates.filter(F.col("rate") > 0)
@@ -43,10 +42,11 @@ def convert_currency(docs: DataFrame, rates: DataFrame) -> DataFrame:
     up to six decimals per row, so sums of dollars are exact and do not
     depend on partitioning.  No usable rate gives NULL, which sums skip.
     """
-    monthly = broadcast_if_small(
-        usable_rates(rates).select(F.col("year").alias("_ry"),
-                                   F.col("month").alias("_rm"),
-                                   F.col("rate").alias("_rate")))
+    # One row per month: Spark broadcasts it when its measured size is under
+    # spark.sql.autoBroadcastJoinThreshold, and shuffles otherwise.
+    monthly = usable_rates(rates).select(F.col("year").alias("_ry"),
+                                         F.col("month").alias("_rm"),
+                                         F.col("rate").alias("_rate"))
     dated = with_period(docs)
     joined = dated.join(monthly, (F.col("year") == F.col("_ry"))
                         & (F.col("month") == F.col("_rm")), "left")
@@ -56,10 +56,9 @@ def convert_currency(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 def customer_attributes(customers: DataFrame, categories: DataFrame) -> DataFrame:
     """``customer_id -> customer_name, category_id, category_name, category_color``."""
-    cats = broadcast_if_small(categories.select(
-        F.col("id").alias("_cat_id"),
-        F.col("name").alias("category_name"),
-        F.col("color").alias("category_color")))
+    cats = categories.select(F.col("id").alias("_cat_id"),
+                             F.col("name").alias("category_name"),
+                             F.col("color").alias("category_color"))
     return (customers.select(F.col("id").alias("customer_id"),
                              F.col("canonical_name").alias("customer_name"),
                              "category_id")
