@@ -2,8 +2,8 @@
 
 Labels are reviews whose status is exactly ``approved`` (1) or ``rejected``
 (0).  Features come only from the two names and their stored similarity:
-the similarity itself, whether the names are equal once dots, spaces and
-dashes are ignored, and the edit distance between those stripped names.  A
+the similarity itself and whether the names are equal once dots, spaces
+and dashes are ignored.  A
 logistic regression (Spark MLlib, trained on executors) scores the pending
 pairs.
 """
@@ -20,10 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facturo.functions.text import token_sort_key
 
 # Resolved pairs are few and noisy; a small feature set generalises best.
-FEATURES = ["similarity", "same_plain", "lev_plain"]
+FEATURES = ["similarity", "same_plain"]
 
 
 def _plain(col: Column) -> Column:
@@ -33,21 +32,8 @@ def _plain(col: Column) -> Column:
 
 def pair_features(pairs: DataFrame) -> DataFrame:
     """Numeric features of ``name_a``, ``name_b`` and ``similarity``."""
-    a, b = F.col("name_a"), F.col("name_b")
-    longest = F.greatest(F.length(a), F.length(b), F.lit(1))
-    pa, pb = _plain(a), _plain(b)
-    tokens_a = F.size(F.split(F.trim(a), r"\s+"))
-    tokens_b = F.size(F.split(F.trim(b), r"\s+"))
-    return pairs.select(
-        "*",
-        (F.levenshtein(a, b) / longest).alias("lev_ratio"),
-        (F.levenshtein(pa, pb) / F.greatest(F.length(pa), F.length(pb), F.lit(1))).alias(
-            "lev_plain"),
-        (pa == pb).cast("double").alias("same_plain"),
-        (token_sort_key(a) == token_sort_key(b)).cast("double").alias("same_tokens"),
-        (F.abs(F.length(a) - F.length(b)) / longest).alias("len_gap"),
-        F.abs(tokens_a - tokens_b).cast("double").alias("token_gap"),
-        (F.startswith(pa, pb) | F.startswith(pb, pa)).cast("double").alias("prefix_suffix"))
+    same = (_plain(F.col("name_a")) == _plain(F.col("name_b"))).cast("double")
+    return pairs.select("*", same.alias("same_plain"))
 
 
 @dataclass
