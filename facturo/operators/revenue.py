@@ -163,3 +163,20 @@ def load_preview(docs: DataFrame) -> DataFrame:
             .agg(as_money(F.coalesce(gross("amount_ars"), F.lit(0))).alias("gross_ars"),
                  net("amount_ars").alias("net_ars"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+def select_currency(df: DataFrame, currency: str = "ARS",
+                    measures: Iterable[str] = ("gross", "net")) -> DataFrame:
+    """Pick the peso or dollar version of each measure, renamed without suffix.
+
+    ``gross_ars``/``gross_usd`` become ``gross`` and so on; totals are not
+    converted, only chosen.
+    """
+    suffix = "usd" if currency.upper() == "USD" else "ars"
+    out = df
+    for m in measures:
+        out = out.withColumnRenamed(f"{m}_{suffix}", m)
+        other = "ars" if suffix == "usd" else "usd"
+        if f"{m}_{other}" in out.columns:
+            out = out.drop(f"{m}_{other}")
+    return out
