@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from facturo.functions.numbers import zero_money, as_money, as_usd_total, percent_of
 from facturo.operators.periods import year_span
 from facturo.operators.ranking import global_rank, top_k, top_k_per_group
-from facturo.operators.revenue import gross, net, summary_order
+from facturo.operators.revenue import gross, in_years, net, summary_order
 
 
 
@@ -160,3 +160,35 @@ def customer_history(converted: DataFrame, limit: int = 200,
                              limit, name="pos")
     return ranked.select("customer_id", "pos", "id", "date", "tipo", "amount_ars",
                          "amount_usd", "is_refund", "source_file")
+
+
+def customer_churn(converted: DataFrame, customers: DataFrame, year_a: int,
+                   year_b: int) -> DataFrame:
+    """Customers with positive net pesos in ``year_a`` and no document in ``year_b``.
+
+    Summed per customer id over all tax ids; both years are pre-aggregated
+    per customer before the anti join, so the hot customer is one row.
+    """
+    active = (converted.filter(in_years(year_a) & F.col("customer_id").isNotNull())
+              .groupBy("customer_id")
+              .agg(as_money(net("amount_ars")).alias("net_a"), F.max("date").alias("last_date"))
+              .filter(F.col("net_a") > 0))
+    later = (converted.filter(in_years(year_b) & F.col("customer_id").isNotNull())
+             .select("customer_id").distinct())
+    names = customers.select(F.col("id").alias("customer_id"),
+                             F.col("canonical_name").alias("customer_name"))
+    return (active.join(later, "customer_id", "left_anti").join(names, "customer_id", "left")
+            .select("customer_id", "customer_name", "net_a", "last_date"))
+
+
+def credit_note_ratio(converted: DataFrame) -> DataFrame:
+    """Credit notes as a percent of gross pesos per customer and year (gross > 0)."""
+    per = (converted.filter(F.col("customer_id").isNotNull())
+           .groupBy("customer_id", "year")
+           .agg(gross("amount_ars").alias("gross_ars"),
+                F.sum(F.when(F.col("is_refund"), -F.col("amount_ars"))).alias("_credit"))
+           .filter(F.col("gross_ars") > 0))
+    credit = as_money(F.coalesce(F.col("_credit"), zero_money()))
+    return per.select("customer_id", "year", as_money(F.col("gross_ars")).alias("gross_ars"),
+                      credit.alias("credit_ars"),
+                      percent_of(credit, F.col("gross_ars")).alias("credit_pct"))

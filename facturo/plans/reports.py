@@ -228,3 +228,13 @@ def run_multi_taxid_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alias_conflict_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.alias_conflicts(read_table(spark, root, "customer_aliases"))
+
+
+def run_customer_churn(spark: SparkSession, root: str, year_a: int = YEAR_A,
+                       year_b: int = YEAR_B) -> DataFrame:
+    return cust_ops.customer_churn(converted_docs(spark, root),
+                                   read_table(spark, root, "customers"), year_a, year_b)
+
+
+def run_credit_note_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return cust_ops.credit_note_ratio(converted_docs(spark, root))
