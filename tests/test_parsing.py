@@ -102,3 +102,13 @@ def test_money_labels(spark):
     got = [(r[0], r[1]) for r in df.select(money_label(v, "ARS"), money_label(v, "USD")).collect()]
     assert got == [("$1.2M", "USD 1.23M"), ("-$2k", "-USD 1.5k"), ("$0", "USD 0"),
                    ("$1000", "USD 1000")]
+
+
+def test_union_batches_keeps_repeats_and_rejects_nothing(spark):
+    import pytest
+
+    from facturo.operators.cleaning import union_batches
+    a = spark.createDataFrame([("f", 1, ["x"])], "source_file string, row_no int, cells array<string>")
+    assert union_batches(a, a).count() == 2
+    with pytest.raises(ValueError):
+        union_batches(a.limit(0))
