@@ -11,7 +11,7 @@ which also collapses the hot customer before any join shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -106,3 +106,34 @@ def filter_ledger(ledger: DataFrame, years=None, category_id=None, customer_id=N
     if search is not None:
         out = out.filter(F.col("customer_name").ilike(f"%{search.replace(chr(39), '')}%"))
     return out
+
+
+def carried_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rate for every month with documents, carrying the last usable one forward.
+
+    ``year, month, rate, filled``: a month without a usable rate takes the
+    nearest earlier usable rate (``filled`` true), NULL when none exists.
+    The month list is bounded by the calendar, so the ordered window over it
+    is small.
+    """
+    months = with_period(docs).select("year", "month").distinct()
+    own = usable_rates(rates)
+    both = (months.unionByName(own.select("year", "month")).distinct()
+            .join(own, ["year", "month"], "left"))
+    order = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    carried = both.select("year", "month", F.col("rate").isNull().alias("filled"),
+                          F.last("rate", ignorenulls=True).over(order).alias("rate"))
+    return months.join(carried, ["year", "month"], "left")
+
+
+def monthly_revenue_carried_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Monthly net in pesos and in dollars at the carried-forward rate."""
+    filled = carried_rates(docs, rates).select(
+        F.col("year").alias("_ry"), F.col("month").alias("_rm"),
+        F.col("rate").alias("rate_used"), "filled")
+    dated = with_period(docs).join(filled, (F.col("year") == F.col("_ry"))
+                                   & (F.col("month") == F.col("_rm")), "left")
+    usd = F.round(F.try_divide(F.col("amount_ars"), F.col("rate_used")), 6).cast("decimal(24,6)")
+    return (dated.withColumn("_usd", usd)
+            .groupBy("year", "month", "rate_used", "filled")
+            .agg(F.sum("amount_ars").alias("net_ars"), F.sum("_usd").alias("net_usd")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from facturo.operators import categories as cat_ops
 from facturo.operators import customers as cust_ops
 from facturo.operators import periods, quality, revenue
-from facturo.operators.ledger import convert_currency, enrich_ledger
+from facturo.operators.ledger import (convert_currency, enrich_ledger,
+                                     monthly_revenue_carried_rates)
 from facturo.operators.ranking import global_rank
 from facturo.operators.review import pending_reviews, review_queue
 from facturo.functions.labels import label_monthly
@@ -238,3 +239,8 @@ def run_customer_churn(spark: SparkSession, root: str, year_a: int = YEAR_A,
 
 def run_credit_note_ratio(spark: SparkSession, root: str) -> DataFrame:
     return cust_ops.credit_note_ratio(converted_docs(spark, root))
+
+
+def run_monthly_rate_gaps_filled(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_revenue_carried_rates(read_table(spark, root, "fiscal_docs"),
+                                         read_table(spark, root, "exchange_rates"))
