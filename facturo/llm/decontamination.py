@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facturo.llm.id_filter import split_by_ids
 from facturo.session import stored
 
 WINDOW = 10
@@ -95,8 +96,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     one = places.groupBy(*_TEXT_KEY).agg(F.min("row_id").alias("row_id"),
                                          F.collect_list(F.struct("item", "shift")).alias("places"))
-    texts = (docs.select(row_id, *_TEXT_KEY, "text").join(stored(one, "texts-to-search"),
-                                                          ["row_id", *_TEXT_KEY])
+    one = stored(one, "texts-to-search")
+    texts = (split_by_ids(docs.select(row_id, *_TEXT_KEY, "text"), one, "key1")[0]
+             .join(one, ["row_id", *_TEXT_KEY])
              .dropDuplicates(_TEXT_KEY)
              .select(*_TEXT_KEY, "places", _words(F.translate("text", _UPPER, _LOWER)).alias("own")))
     # Only the stretch of the document beside the item travels on.

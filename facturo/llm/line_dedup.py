@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facturo.llm.id_filter import split_by_ids
 from facturo.llm.linking import linked_groups
 from facturo.llm.word_hashes import mix, separators, slices, text_buffer, words_between
 from facturo.session import stored
@@ -141,7 +142,8 @@ def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) ->
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("high")).distinct(), "wanted")
     places = stored(lines.join(wanted, "high").groupBy("doc_id")
                     .agg(F.collect_set(F.struct("line", "high")).alias("places")), "places")
-    texts = stored(docs.select("doc_id", "text").join(places, "doc_id")
+    texts = stored(split_by_ids(docs.select("doc_id", "text"), places)[0]
+                   .join(places, "doc_id")
                    .select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
                    .select("at.high", _normal(F.get("lines", F.col("at.line"))).alias("line"))
                    .dropDuplicates(["high"]), "line-texts")
@@ -195,8 +197,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 9
     gone = stored(repeated_lines(docs, min_words, percent).groupBy("doc_id")
                   .agg(F.collect_set("line").alias("_gone")), "repeated-lines")
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
-    return (docs.join(gone, "doc_id", "left")
-            .filter(F.col("_gone").isNull() | (F.size(left) > 0))
-            .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text"))
-                        .otherwise(F.array_join(left, "\n")))
-            .select(*docs.columns))
+    maybe, untouched = split_by_ids(docs, gone)
+    changed = (maybe.join(gone, "doc_id", "left")
+               .filter(F.col("_gone").isNull() | (F.size(left) > 0))
+               .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text"))
+                           .otherwise(F.array_join(left, "\n"))))
+    return untouched.unionByName(changed.select(*docs.columns))

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from facturo.llm.id_filter import split_by_ids
 from facturo.llm.linking import linked_groups
 from facturo.llm.word_hashes import SPACES, mix, shingle_sets, slices, text_buffer, words_between
 from facturo.session import stored
@@ -143,7 +144,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
                     "wanted")
-    sets = stored(docs.join(wanted, "doc_id", "left_semi")
+    sets = stored(split_by_ids(docs, wanted)[0].join(wanted, "doc_id", "left_semi")
                   .mapInArrow(collect_sets, "node long, shingles array<long>"), "sets")
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from facturo.llm.id_filter import split_by_ids
 from facturo.llm.word_hashes import mix, separators, slices, text_buffer, words_between
 from facturo.session import stored
 
@@ -106,7 +107,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame
     kept = F.filter(F.zip_with(ends, starts, lambda a, b: F.struct(a.alias("start"),
                                                                    b.alias("end"))),
                     lambda s: s.start < s.end)
-    return (docs.select("doc_id", "text").join(removed, "doc_id")
+    return (split_by_ids(docs.select("doc_id", "text"), removed)[0].join(removed, "doc_id")
             .withColumn("kept", kept).withColumn("raw", raw)
             .select("doc_id", F.array_join(F.transform("kept", lambda s: F.decode(
                 F.substring(F.col("raw"), s.start + 1, s.end - s.start), "UTF-8")), "")
