@@ -29,6 +29,9 @@ from facturo.session import stored
 _NOT_WORDS = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 #: Lines that need more edits than this are different, however long they are.
 MOST_EDITS = 250
+#: Lines whose SimHashes differ in more bits are taken as different.  Of made-up
+#: prose lines within the edit limit, under one in 1000 differ in more.
+MOST_BITS = 40
 _BLOCKS = 8
 _WORDS_AT_ONCE = 1 << 15
 _NEWLINE = 10
@@ -139,6 +142,13 @@ def edits_within(a: str, b: str, most: int) -> bool:
 
 def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of line digests whose normalised texts are similar enough."""
+    prints = lines.select("high", "blocks")
+    differ = F.aggregate(F.zip_with("a_blocks", "b_blocks",
+                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, n: total + n)
+    pairs = stored(pairs.join(prints.toDF("a", "a_blocks"), "a")
+                   .join(prints.toDF("b", "b_blocks"), "b")
+                   .filter(differ <= MOST_BITS).select("a", "b"), "close-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("high")).distinct(), "wanted")
     places = stored(lines.join(wanted, "high").groupBy("doc_id")
                     .agg(F.collect_set(F.struct("line", "high")).alias("places")), "places")
