@@ -1,9 +1,9 @@
 """Ordering, numbering and top-k without funnelling rows into one task.
 
 A ``row_number()`` over a window with no partition moves every row to a
-single task.  ``global_rank`` instead range-partitions on the sort keys,
-numbers rows inside each partition, and adds each partition's offset, taken
-from a table of one count per partition.  The sort keys must order rows
+single task.  ``global_rank`` instead range-partitions on the sort keys, stores
+the rows numbered inside each partition, and adds each partition's offset, taken
+from one count per partition.  The sort keys must order rows
 totally so the numbering is deterministic.
 """
 
@@ -14,31 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from facturo.session import stored
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` (a total order), distributed.
 
-    Both branches below read the same range-partitioned exchange, which
-    Spark reuses, so the per-partition counts match the numbered rows.
+    The sorted rows are written once with their partition and their place in
+    it.  Partition sizes and rows are then read from the same table, so they
+    always agree, whatever the planner does with either reading.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = (ordered
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
     # monotonically_increasing_id = (partition << 33) + position in partition
-    local = tagged.withColumn(
-        "_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    local = stored(ordered.withColumn(
+        "_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)).drop("_mid"),
+        "ranked-rows")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")
-                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    numbered = (local.join(F.broadcast(offsets), "_part")
-                .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0))
-                                   + F.col("_pos") + 1).cast("int"))
-                .drop("_part", "_mid", "_pos", "_off"))
-    return numbered.select(name, *[c for c in df.columns])
+    offsets = (local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("int"))
+            .select(name, *df.columns))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

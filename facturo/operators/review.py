@@ -13,7 +13,7 @@ VALID_STATUSES = ("approved", "rejected")
 
 def review_queue(queue: DataFrame) -> DataFrame:
     """Pairs of every status, most similar first, similarity as whole percent."""
-    pct = F.round(F.col("similarity").cast("decimal(10,4)") * F.lit(100), 0).cast("int")
+    pct = F.round(F.col("similarity").cast("decimal(20,17)") * F.lit(100), 0).cast("int")
     listed = queue.select("id", "name_a", "name_b", pct.alias("pct"), "status",
                           "canonical_name", "resolved_at", "similarity")
     ranked = global_rank(listed, [F.col("similarity").desc(), F.col("id").asc()])

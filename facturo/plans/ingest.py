@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from facturo.operators import cleaning
+from facturo.session import stored
 from facturo.sources.tables import read_table
 
 
@@ -43,8 +44,10 @@ def run_invoice_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rejected_invoice_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Store the clean rows and, beside them, what was rejected; returns the latter."""
     headers, data = _data(spark, root)
-    return cleaning.rejected_rows(headers, data)
+    stored(cleaning.clean_invoices(data), "invoices")
+    return stored(cleaning.rejected_rows(headers, data), "rejected-rows")
 
 
 def run_ingest_audit(spark: SparkSession, root: str) -> DataFrame:

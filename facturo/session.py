@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "facturo",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """A session with the settings the library relies on.
 
     AQE re-plans joins at runtime (broadcast when a side turns out small,
     split skewed partitions such as the one hot customer), the session time
     zone is UTC so timestamps do not depend on the machine, and the web UI
-    stays off.
+    stays off.  The number of shuffle partitions is the cluster's own unless
+    one is given.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "facturo",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():
         builder = builder.config(key.replace("__", "."), value)
     return builder.getOrCreate()

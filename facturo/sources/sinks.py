@@ -7,8 +7,9 @@ computed from; readers switch to the new folder once the write succeeded.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from facturo.schemas import TABLES
 
@@ -26,16 +27,19 @@ def is_complete(spark, path: str) -> bool:
     return _hadoop_path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None,
+def write_snapshot(df: DataFrame | Callable[[], DataFrame], path: str, partition_by: list[str] | None = None,
                    table: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and return the written table.
 
     Reading the written files back cuts the lineage, so later steps start
     from stored data instead of recomputing the plan.  A folder that already
     holds a finished write is left as it is and read (a rerun after a stop).
+    A function is called for its table only if there is none yet, which spares
+    a rerun the jobs that building it takes.
     """
-    spark = df.sparkSession
+    spark = SparkSession.active() if callable(df) else df.sparkSession
     if not is_complete(spark, path):
+        df = df() if callable(df) else df
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -45,7 +49,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     if schema is not None and not partition_by:
         reader = reader.schema(schema)
     out = reader.parquet(path)
-    return out.select(*df.columns)
+    return out if callable(df) else out.select(*df.columns)
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -28,3 +28,17 @@ def test_top_k_and_per_group(spark):
     per = top_k_per_group(df, ["g"], [F.col("id")], 2).collect()
     assert sorted((r["g"], r["rank"], r["id"]) for r in per) == [
         (0, 1, 0), (0, 2, 3), (1, 1, 1), (1, 2, 4), (2, 1, 2), (2, 2, 5)]
+
+
+def test_every_wide_row_is_ranked_once(spark):
+    wide = spark.range(0, 200_000, numPartitions=8).select(
+        F.xxhash64("id").alias("v"), "id", F.repeat(F.col("id").cast("string"), 40).alias("wide"))
+    for adaptive in ("true", "false"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        try:
+            rows = global_rank(wide, [F.col("v"), F.col("id")]).select("rank", "v").collect()
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", "true")
+        rows.sort()
+        assert [r[0] for r in rows] == list(range(1, 200_001))
+        assert [r[1] for r in rows] == sorted(r[1] for r in rows)
