@@ -123,21 +123,28 @@ def edits_within(a: str, b: str, most: int) -> bool:
     Keeps, for each number of edits, how far every diagonal gets (Landau and
     Vishkin), so the work follows the edits and hardly the length.
     """
-    goal = len(a) - len(b)
+    size_a, size_b = len(a), len(b)
+    goal = size_a - size_b
     if abs(goal) > most:
         return False
     reach = {0: _common(a, b, 0, 0)}  # diagonal i - j: the furthest i
-    for _ in range(most):
-        if reach.get(goal, -1) >= len(a):
+    for left in range(most, 0, -1):
+        if reach.get(goal, -1) >= size_a:
             return True
         further = {}
-        for d in range(min(reach) - 1, max(reach) + 2):
+        # Diagonals from which the edits left no longer lead to the goal are given up.
+        first, last = max(min(reach) - 1, goal - left + 1), min(max(reach) + 1, goal + left - 1)
+        for d in range(first, last + 1):
             i = max(reach.get(d, -2) + 1, reach.get(d - 1, -2) + 1, reach.get(d + 1, -2))
-            i = min(i, len(a), len(b) + d)
-            if i >= max(0, d):
-                further[d] = i + _common(a, b, i, i - d)
+            i = min(i, size_a, size_b + d)
+            if i >= 0 and i >= d:
+                if i < size_a and i - d < size_b and a[i] == b[i - d]:
+                    i += _common(a, b, i, i - d)
+                further[d] = i
+        if not further:
+            return False
         reach = further
-    return reach.get(goal, -1) >= len(a)
+    return reach.get(goal, -1) >= size_a
 
 
 def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
