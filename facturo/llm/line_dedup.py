@@ -29,8 +29,8 @@ from facturo.session import stored
 _NOT_WORDS = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 #: Lines that need more edits than this are different, however long they are.
 MOST_EDITS = 250
-#: Lines whose SimHashes differ in more bits are taken as different.  Of made-up
-#: prose lines within the edit limit, under one in 1000 differ in more.
+#: Lines whose SimHashes differ in more bits are taken as different.  In a sample
+#: of line pairs with a common block, 1 of 510 within the edit limit did so.
 MOST_BITS = 40
 _BLOCKS = 8
 _WORDS_AT_ONCE = 1 << 15
