@@ -19,13 +19,14 @@ The result is the library's own for the whole text.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from facturo.session import stored
 SPACE = "▁"
 GIANT_CHARS = 1 << 16
 CHUNK_CHARS = 1 << 14
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -55,23 +56,28 @@ class Encoder:
         self.vocabulary, self.longest = set(names), max(map(len, names))
         if any(SPACE in n.lstrip(SPACE) for n in names):
             raise ValueError("pieces of this model reach over white space")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> list[int]:
-        """The text's piece ids; words are encoded once and remembered."""
+    def packed(self, text: str) -> bytes:
+        """The text's piece ids as 32-bit integers; words are encoded once and remembered."""
         words, known = _WORDS.findall(text), self.known
         new = list({w for w in words if w not in known})
         if len(known) + len(new) > _REMEMBERED:
             known.clear()
             new = list(set(words))
         if new:
-            known.update(zip(new, map(tuple, self.library.encode(new, num_threads=1))))
-        ids = list(chain.from_iterable(map(known.__getitem__, words)))
+            known.update((word, array("i", ids).tobytes()) for word, ids in
+                         zip(new, self.library.encode(new, num_threads=1)))
+        ids = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > 64:
                 del known[word]
         return ids
 
+    def ids(self, text: str) -> list[int]:
+        """The text's piece ids."""
+        return np.frombuffer(self.packed(text), np.int32).tolist()
+
     def states(self, text: str, cut: int) -> list[tuple[int, int]]:
         """Starts and ends of the pieces that may hold the character before ``cut``."""
         return [(i, j) for i in range(max(cut - self.longest, 0), cut)
@@ -206,11 +212,15 @@ def encode(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS,
         own = encoder(model_path)
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
-                ids = [t and own.ids(SPACE + t.replace(" ", SPACE))
-                       for t in part.column("text").to_pylist()]
+                texts = part.column("text")
+                ids = [own.packed(SPACE + t.replace(" ", SPACE)) if t else b""
+                       for t in texts.to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.record_batch(
                     [part.column("doc_id"),
-                     pa.array([[] if i == "" else i for i in ids], pa.list_(pa.int32()))],
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                              pa.array(np.frombuffer(b"".join(ids), np.int32)),
+                                              mask=texts.is_null())],
                     ["doc_id", "ids"])
 
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
@@ -221,19 +231,53 @@ def encode(docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS,
     return plain.unionByName(keyed.select("doc_id", "key").join(ids, "key").select("doc_id", "ids"))
 
 
+def _spellings(library) -> pa.Array:
+    """What each piece adds to a text, as bytes."""
+    texts = []
+    for i in range(library.get_piece_size()):
+        piece = library.id_to_piece(i)
+        if library.is_byte(i):
+            texts.append(bytes([int(piece[1:-1], 16)]))
+        elif library.is_control(i):
+            texts.append(b"")
+        elif library.is_unknown(i):
+            texts.append(None)
+        else:
+            texts.append(piece.replace(SPACE, " ").encode())
+    return pa.array(texts, pa.binary())
+
+
+def _spell(ids: pa.ListArray, spellings: pa.Array, library) -> pa.Array:
+    """The texts of lists of piece ids; the library itself spells what is not plain text."""
+    pieces = pa.ListArray.from_arrays(
+        pa.array(np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()]), pa.int32()),
+        spellings.take(ids.flatten()))
+    try:
+        texts = pc.binary_join(pieces, b"").cast(pa.string())
+        odd = texts.is_null()
+    except pa.ArrowInvalid:  # bytes that form no character
+        texts, odd = pa.nulls(len(ids), pa.string()), pa.array([True] * len(ids))
+    # The encoder puts one space before each text.
+    texts = pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts)
+    if pc.any(odd).as_py():
+        texts = pc.replace_with_mask(texts, odd, pa.array(
+            [library.decode(i) if i else "" for i in ids.filter(odd).to_pylist()],
+            pa.string()))
+    return pc.if_else(ids.is_null(), None, texts)
+
+
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` (``doc_id, ids``) with the ``text`` that the pieces spell; NULL gives NULL."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_file=model_path)
+        spellings = _spellings(library)
         for batch in batches:
             for begin in range(0, len(batch), 256):
                 part = batch.slice(begin, 256)
-                texts = [ids and library.decode(ids) for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch(
-                    [*part.columns, pa.array(["" if t == [] else t for t in texts], pa.string())],
-                    [*part.schema.names, "text"])
+                yield pa.record_batch([*part.columns, _spell(part["ids"], spellings, library)],
+                                      [*part.schema.names, "text"])
 
     id_type = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(

@@ -27,6 +27,15 @@ def test_equals_the_library_and_round_trips(spark, root_small):
         assert got[i].text == text
 
 
+def test_decodes_unknown_and_broken_pieces_like_the_library(spark):
+    library = SentencePieceProcessor(model_file=PATH)
+    half = library.piece_to_id("<0xE4>")
+    rows = [[0, 300, 1], [half, 400], [500, 0], [2], [], [half], [900, 901]]
+    got = decode(spark.createDataFrame(list(enumerate(rows)), "doc_id long, ids array<int>"), PATH)
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert texts == {i: library.decode(ids) if ids else "" for i, ids in enumerate(rows)}
+
+
 def test_best_states_follow_the_only_path():
     rng = np.random.default_rng(4)
     sizes = [1, 5, 7, 3, 6, 1]
