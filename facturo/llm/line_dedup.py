@@ -33,31 +33,36 @@ MOST_EDITS = 250
 #: of line pairs with a common block, 1 of 510 within the edit limit did so.
 MOST_BITS = 40
 _BLOCKS = 8
-_WORDS_AT_ONCE = 1 << 15
+_RUN = 255
+_RUNS_AT_ONCE = 128
 _NEWLINE = 10
 
 
-def _simhash(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _votes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many words of each run of up to 255 set each of 256 bits, a byte for each."""
+    wide = mix(words[:, None] + np.arange(1, 5, dtype=np.uint64))
+    bits = np.unpackbits(wide.view(np.uint8), axis=1)
+    return np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8)  # eight at once
+
+
+def _simhash(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """256 majority bits over the words of each line, as eight 32-bit blocks."""
-    blocks = np.zeros((len(starts), _BLOCKS), np.uint32)
-    begin = 0
-    while begin < len(starts):
-        end = int(np.searchsorted(starts, starts[begin] + _WORDS_AT_ONCE))
-        end = max(end, begin + 1)
-        # A line longer than one turn is summed in pieces.
-        first, last = int(starts[begin]), int(starts[end - 1] + counts[end - 1])
-        votes = np.zeros((end - begin, 256), np.int64)
-        for at in range(first, last, _WORDS_AT_ONCE):
-            words = hashes[at:min(at + _WORDS_AT_ONCE, last)]
-            wide = mix(words[:, None] + np.arange(1, 5, dtype=np.uint64))
-            bits = np.unpackbits(wide.view(np.uint8), axis=1)
-            cuts = np.maximum(starts[begin:end] - at, 0)
-            here = (starts[begin:end] < at + len(words)) & (starts[begin:end] + counts[begin:end]
-                                                            > at)
-            votes[here] += np.add.reduceat(bits, cuts[here], axis=0, dtype=np.uint16)
-        majority = 2 * votes > counts[begin:end, None]
-        blocks[begin:end] = np.packbits(majority, axis=1).view(np.uint32)
-        begin = end
+    blocks = np.zeros((len(counts), _BLOCKS), np.uint32)
+    ends = np.cumsum(counts)
+    for i in np.flatnonzero(counts > _RUN):
+        votes = np.zeros(256, np.int64)
+        for at in range(ends[i] - counts[i], ends[i], _RUN * _RUNS_AT_ONCE):
+            words = hashes[at:min(at + _RUN * _RUNS_AT_ONCE, ends[i])]
+            votes += _votes(words, np.arange(0, len(words), _RUN)).sum(axis=0, dtype=np.int64)
+        blocks[i] = np.packbits(2 * votes > counts[i]).view(np.uint32)
+    short = np.flatnonzero(counts <= _RUN)
+    hashes = hashes[np.repeat(counts <= _RUN, counts)]
+    starts = np.append(0, np.cumsum(counts[short]))
+    for begin in range(0, len(short), _RUNS_AT_ONCE):
+        lines = short[begin:begin + _RUNS_AT_ONCE]
+        first, last = starts[begin], starts[begin + len(lines)]
+        votes = _votes(hashes[first:last], starts[begin:begin + len(lines)] - first)
+        blocks[lines] = np.packbits(votes > counts[lines, None] // 2, axis=1).view(np.uint32)
     return blocks
 
 
@@ -84,7 +89,7 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                 high = sums[ends[kept]] - sums[starts[kept]]
                 sums = np.append(np.uint64(0), np.cumsum(mix(~placed), dtype=np.uint64))
                 low = sums[ends[kept]] - sums[starts[kept]]
-                blocks = _simhash(hashes, starts[kept], counts[kept]).astype(np.int64)
+                blocks = _simhash(hashes[np.repeat(kept, counts)], counts[kept]).astype(np.int64)
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(doc[kept])),
                      pa.array(line[kept].astype(np.int32)), pa.array(mix(high).view(np.int64)),
@@ -147,6 +152,24 @@ def edits_within(a: str, b: str, most: int) -> bool:
     return reach.get(goal, -1) >= size_a
 
 
+def _cut_lines(texts: DataFrame) -> DataFrame:
+    """``high, line`` for each of the ``places`` of each text."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                high, found = [], []
+                for text, places in zip(part["text"].to_pylist(), part["places"].to_pylist()):
+                    lines = text.split("\n") if text else []
+                    # Rows that share a doc_id can have fewer lines than another one.
+                    here = [p for p in places if p["line"] < len(lines)]
+                    high += [p["high"] for p in here]
+                    found += [lines[p["line"]] for p in here]
+                yield pa.record_batch([pa.array(high, pa.int64()), pa.array(found, pa.string())],
+                                      ["high", "line"])
+
+    return texts.select("text", "places").mapInArrow(cut, "high long, line string")
+
+
 def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of line digests whose normalised texts are similar enough."""
     prints = lines.select("high", "blocks")
@@ -159,10 +182,9 @@ def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) ->
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("high")).distinct(), "wanted")
     places = stored(lines.join(wanted, "high").groupBy("doc_id")
                     .agg(F.collect_set(F.struct("line", "high")).alias("places")), "places")
-    texts = stored(split_by_ids(docs.select("doc_id", "text"), places)[0]
-                   .join(places, "doc_id")
-                   .select(F.split("text", "\n").alias("lines"), F.explode("places").alias("at"))
-                   .select("at.high", _normal(F.get("lines", F.col("at.line"))).alias("line"))
+    texts = stored(_cut_lines(split_by_ids(docs.select("doc_id", "text"), places)[0]
+                              .join(places, "doc_id"))
+                   .select("high", _normal(F.col("line")).alias("line"))
                    .dropDuplicates(["high"]), "line-texts")
     longest = F.greatest(F.length("a_line"), F.length("b_line"))
     allowed = F.least(F.floor(longest * (100 - percent) / 100), F.lit(MOST_EDITS)).cast("int")
