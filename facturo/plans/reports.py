@@ -52,14 +52,20 @@ def run_customer_summary(spark: SparkSession, root: str) -> DataFrame:
     return cust_ops.rank_summary(summary_of(spark, root, conv))
 
 
+def filtered_summary(spark: SparkSession, root: str, year: int, category_id: int,
+                     search: str) -> DataFrame:
+    """The customer summary of one year, for one category and part of a name, not ranked."""
+    conv = converted_docs(spark, root).filter(revenue.in_years(year))
+    pattern = f"%{search.replace(chr(39), '')}%"
+    return (summary_of(spark, root, conv)
+            .filter((F.col("category_id") == F.lit(category_id))
+                    & F.col("customer_name").ilike(pattern)))
+
+
 def run_customer_summary_filtered(spark: SparkSession, root: str, year: int = YEAR,
                                   category_id: int = FILTER_CATEGORY,
                                   search: str = FILTER_SEARCH) -> DataFrame:
-    conv = converted_docs(spark, root).filter(revenue.in_years(year))
-    pattern = f"%{search.replace(chr(39), '')}%"
-    summary = (summary_of(spark, root, conv)
-               .filter((F.col("category_id") == F.lit(category_id))
-                       & F.col("customer_name").ilike(pattern)))
+    summary = filtered_summary(spark, root, year, category_id, search)
     return global_rank(summary, revenue.summary_order()).select(
         "rank", "customer_id", "customer_name", "cuit", "category_id", "net_ars", "gross_ars",
         "invoices", "credit_notes", "first_date", "last_date")

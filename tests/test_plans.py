@@ -8,7 +8,7 @@ def _plan(df) -> str:
 
 
 def test_year_filter_reaches_the_scan(spark, root_small):
-    plan = _plan(reports.run_customer_summary_filtered(spark, root_small))
+    plan = _plan(reports.filtered_summary(spark, root_small, 2025, 1, "a"))
     assert "PushedFilters" in plan
     assert "GreaterThanOrEqual(date,2025-01-01)" in plan and "LessThan(date,2026-01-01)" in plan
 
@@ -38,3 +38,10 @@ def test_top_lists_use_partial_limits(spark, root_small):
     assert "WindowGroupLimit" in plan
     plan = _plan(reports.run_rank_vs_leader(spark, root_small))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_header_search_reads_cells_of_the_first_rows_only(spark, root_small):
+    plan = _plan(ingest.run_header_detection(spark, root_small))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    with_cells = [line for line in scans if "cells" in line.split("ReadSchema")[1]]
+    assert len(with_cells) == 1 and "LessThanOrEqual(row_no,2)" in with_cells[0]
