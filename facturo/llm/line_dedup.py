@@ -2,22 +2,23 @@
 
 Lines are compared by their words alone: case of A-Z, punctuation and spacing
 do not count.  Equal lines are found by a 128-bit digest.  For nearly equal
-lines each distinct line gets a 256-bit SimHash over its words, cut into eight
-blocks.  Lines that differ in up to seven bits have a block in common; of lines
-that differ in more, those with one word changed in 200 still meet 19 times in
-20, those with one word in 50 two times in three.  Lines with a common block are
-compared by edit distance.  Of each connected group the first line in the order of
+lines the characters of each distinct line's words are cut into overlapping
+grams of five bytes, and MinHashes of the grams make 16 keys of three.  Lines
+with a common key are compared by edit distance.  In samples of 5 words and more,
+lines with one word changed, or with one character in 20 changed at random, have
+a common key in over 95 of 100 cases; with one character in 11 changed, three in
+four do.  Of each connected group the first line in the order of
 (doc_id, line number) stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facturo.llm.id_filter import split_by_ids
@@ -29,41 +30,48 @@ from facturo.session import stored
 _NOT_WORDS = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 #: Lines that need more edits than this are different, however long they are.
 MOST_EDITS = 250
-#: Lines whose SimHashes differ in more bits are taken as different.  In a sample
-#: of line pairs with a common block, 1 of 510 within the edit limit did so.
-MOST_BITS = 40
-_BLOCKS = 8
-_RUN = 255
-_RUNS_AT_ONCE = 128
+_GRAM = 5
+_KEYS = 16
+_HASHES_PER_KEY = 3
+_COUNTERS = 16
 _NEWLINE = 10
+_FACTORS = mix(np.arange(1, _KEYS * _HASHES_PER_KEY + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
 
-def _votes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """How many words of each run of up to 255 set each of 256 bits, a byte for each."""
-    wide = mix(words[:, None] + np.arange(1, 5, dtype=np.uint64))
-    bits = np.unpackbits(wide.view(np.uint8), axis=1)
-    return np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8)  # eight at once
-
-
-def _simhash(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """256 majority bits over the words of each line, as eight 32-bit blocks."""
-    blocks = np.zeros((len(counts), _BLOCKS), np.uint32)
-    ends = np.cumsum(counts)
-    for i in np.flatnonzero(counts > _RUN):
-        votes = np.zeros(256, np.int64)
-        for at in range(ends[i] - counts[i], ends[i], _RUN * _RUNS_AT_ONCE):
-            words = hashes[at:min(at + _RUN * _RUNS_AT_ONCE, ends[i])]
-            votes += _votes(words, np.arange(0, len(words), _RUN)).sum(axis=0, dtype=np.int64)
-        blocks[i] = np.packbits(2 * votes > counts[i]).view(np.uint32)
-    short = np.flatnonzero(counts <= _RUN)
-    hashes = hashes[np.repeat(counts <= _RUN, counts)]
-    starts = np.append(0, np.cumsum(counts[short]))
-    for begin in range(0, len(short), _RUNS_AT_ONCE):
-        lines = short[begin:begin + _RUNS_AT_ONCE]
-        first, last = starts[begin], starts[begin + len(lines)]
-        votes = _votes(hashes[first:last], starts[begin:begin + len(lines)] - first)
-        blocks[lines] = np.packbits(votes > counts[lines, None] // 2, axis=1).view(np.uint32)
-    return blocks
+def _sketches(raw: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray, np.ndarray]:
+    """For each kept stretch between ``bounds``: keys, letter counts and characters.
+
+    Nearly equal lines tend to share a key.  Letters and digits are counted in 16
+    counters, up to 255 in each; an edit changes their sum of differences by two
+    at most.  Separators are in none of the three.
+    """
+    word = ~_NOT_WORDS[raw] & np.repeat(kept, np.diff(bounds))
+    line = np.repeat(np.cumsum(kept) - 1, np.diff(bounds))[word]
+    letters = raw[word]
+    letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
+    n = int(kept.sum())
+    sizes = np.bincount(line, minlength=n)
+    ascii_only = letters < 128
+    counts = np.bincount(line[ascii_only] * _COUNTERS + letters[ascii_only] % _COUNTERS,
+                         minlength=n * _COUNTERS)
+    counts = np.minimum(counts, 255).astype(np.uint8).view(np.int64).reshape(n, 2)
+    characters = np.bincount(line[(letters & 0xC0) != 0x80], minlength=n)
+    # Zero bytes after each line keep its last grams apart from the next line.
+    padded = np.zeros(len(letters) + _GRAM * n, np.uint8)
+    padded[np.arange(len(letters)) + _GRAM * line] = letters
+    grams = np.zeros(len(padded), np.uint64)
+    for k in range(_GRAM):
+        grams[:len(padded) - k] |= padded[k:].astype(np.uint64) << np.uint64(8 * k)
+    grams = mix(grams).astype(np.uint32)
+    starts = np.cumsum(sizes + _GRAM) - sizes - _GRAM
+    whole = np.stack([starts, starts + np.maximum(sizes - _GRAM + 1, 1)], axis=1).ravel()
+    keys = np.zeros((n, _KEYS), np.uint64)
+    if n:
+        for i, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat(grams * factor, whole)[::2]
+            keys[:, i // _HASHES_PER_KEY] = mix(keys[:, i // _HASHES_PER_KEY] + least + np.uint64(i))
+    return keys.view(np.int64), counts, characters
 
 
 def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
@@ -89,17 +97,20 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                 high = sums[ends[kept]] - sums[starts[kept]]
                 sums = np.append(np.uint64(0), np.cumsum(mix(~placed), dtype=np.uint64))
                 low = sums[ends[kept]] - sums[starts[kept]]
-                blocks = _simhash(hashes[np.repeat(kept, counts)], counts[kept]).astype(np.int64)
+                keys, letters, size = _sketches(raw, np.append(bounds, len(raw)), kept)
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(doc[kept])),
                      pa.array(line[kept].astype(np.int32)), pa.array(mix(high).view(np.int64)),
-                     pa.array(low.view(np.int64)), pa.array(counts[kept].astype(np.int32)),
-                     pa.FixedSizeListArray.from_arrays(pa.array(blocks.ravel()), _BLOCKS)
+                     pa.array(low.view(np.int64)),
+                     pa.array((size + counts[kept] - 1).astype(np.int32)),  # with spaces
+                     pa.array(letters[:, 0]), pa.array(letters[:, 1]),
+                     pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), _KEYS)
                      .cast(pa.list_(pa.int64()))],
-                    ["doc_id", "line", "high", "low", "n_words", "blocks"])
+                    ["doc_id", "line", "high", "low", "size", "letters_a", "letters_b", "keys"])
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, line int, high long, low long, n_words int, blocks array<long>")
+        describe, "doc_id long, line int, high long, low long, size int, letters_a long, "
+                  "letters_b long, keys array<long>")
 
 
 def _normal(line):
@@ -170,15 +181,23 @@ def _cut_lines(texts: DataFrame) -> DataFrame:
     return texts.select("text", "places").mapInArrow(cut, "high long, line string")
 
 
+def _may_be_alike(percent: int) -> Callable[[Column, Column], Column]:
+    """Whether sizes and letter counts leave room for few enough edits; never wrong to say no."""
+    def holds(a: Column, b: Column) -> Column:
+        allowed = F.floor(F.greatest(a["size"], b["size"]) * (100 - percent) / 100)
+        differ = F.lit(0)
+        for name in ("letters_a", "letters_b"):
+            for shift in range(0, 64, 8):
+                x, y = (F.shiftrightunsigned(side[name], shift).bitwiseAND(F.lit(255))
+                        for side in (a, b))
+                differ += F.abs(x - y)
+        return (F.abs(a["size"] - b["size"]) <= allowed) & (differ <= 2 * allowed)
+
+    return holds
+
+
 def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs of line digests whose normalised texts are similar enough."""
-    prints = lines.select("high", "blocks")
-    differ = F.aggregate(F.zip_with("a_blocks", "b_blocks",
-                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                         F.lit(0), lambda total, n: total + n)
-    pairs = stored(pairs.join(prints.toDF("a", "a_blocks"), "a")
-                   .join(prints.toDF("b", "b_blocks"), "b")
-                   .filter(differ <= MOST_BITS).select("a", "b"), "close-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("high")).distinct(), "wanted")
     places = stored(lines.join(wanted, "high").groupBy("doc_id")
                     .agg(F.collect_set(F.struct("line", "high")).alias("places")), "places")
@@ -211,11 +230,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 90) -> Da
     firsts = stored(lines.groupBy("high", "low").agg(F.min(place).alias("first"),
                                                      F.count("*").alias("n")), "first-lines")
     single = lines.join(firsts, ["high", "low"]).filter(place == F.col("first"))
-    index = single.select(F.posexplode("blocks").alias("block", "bits"), F.col("high").alias("node"))
-    index = index.select(
-        F.shiftleft(F.col("block").cast("long"), 32).bitwiseOR(F.col("bits")).alias("key"),
-        "node", F.lit(0).alias("weight"), F.lit(0).alias("about"))
-    groups = linked_groups(index, lambda a, b: F.lit(True),
+    index = single.select(F.explode("keys").alias("key"), F.col("high").alias("node"),
+                          F.lit(0).alias("weight"),
+                          F.struct("size", "letters_a", "letters_b").alias("about"))
+    groups = linked_groups(index, _may_be_alike(percent),
                            lambda pairs: _alike(docs, single, pairs, percent))
     alike = stored(firsts.join(groups.withColumnRenamed("node", "high"), "high"), "alike")
     earliest = alike.groupBy("component").agg(F.min("first").alias("kept"))

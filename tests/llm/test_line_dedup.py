@@ -1,8 +1,10 @@
 import random
 
+import pytest
+
 from facturo.llm.line_dedup import edits_within, repeated_lines, without_repeated_lines
 
-# Made-up lines: 250 words, so that one changed letter leaves most SimHash bits alone.
+# Made-up line of 250 words.
 LONG = " ".join(f"word{i}" for i in range(250))
 
 
@@ -48,3 +50,20 @@ def test_edits_within_equals_full_table():
             for j, y in enumerate(b, 1):
                 row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
         assert [edits_within(a, b, k) for k in range(9)] == [row[-1] <= k for k in range(9)]
+
+
+@pytest.mark.parametrize("n_words", [5, 8, 14, 30, 60])
+def test_most_near_lines_are_found_at_every_length(spark, n_words):
+    # Made-up words; each second line has as many changed letters as 90 percent allow.
+    rng = random.Random(n_words)
+    rows, allowed = [], 0
+    for i in range(150):
+        line = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(
+            rng.randrange(4, 9))) for _ in range(n_words))
+        word = rng.choice(line.split())
+        edits = min(len(line) // 10, len(word))
+        rows += [(2 * i, line), (2 * i + 1, line.replace(word, "0" * edits + word[edits:], 1))]
+        allowed += edits_within(line, rows[-1][1], len(line) // 10)
+    found = {(r.doc_id, r.kept_doc_id) for r in repeated_lines(frame(spark, rows)).collect()}
+    assert allowed == 150 and all(a == b + 1 and b % 2 == 0 for a, b in found)
+    assert len(found) >= 0.93 * allowed
