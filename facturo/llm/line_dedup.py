@@ -28,8 +28,8 @@ from facturo.session import stored
 
 #: Everything in ASCII but digits and letters separates words.
 _NOT_WORDS = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
-#: Lines that need more edits than this are different, however long they are.
-MOST_EDITS = 250
+#: Up to so many edits are looked for along diagonals, which hardly depends on the length.
+_FEW_EDITS = 32
 _GRAM = 5
 _KEYS = 16
 _HASHES_PER_KEY = 3
@@ -134,7 +134,53 @@ def _common(a: str, b: str, i: int, j: int) -> int:
 
 
 def edits_within(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` inserted, deleted or changed characters turn ``a`` into ``b``.
+    """Whether at most ``most`` inserted, deleted or changed characters turn ``a`` into ``b``."""
+    if abs(len(a) - len(b)) > most:
+        return False
+    if len(a) > 1000 or most <= 2:
+        if _few_edits_within(a, b, min(most, _FEW_EDITS)):
+            return True
+        if most <= _FEW_EDITS:
+            return False
+    return _many_edits_within(a, b, most)
+
+
+def _many_edits_within(a: str, b: str, most: int) -> bool:
+    """The same by whole columns of the edit table, as the bits of one integer (Myers)."""
+    size = len(a)
+    if not size:
+        return len(b) <= most
+    places: dict[str, int] = {}
+    if size <= 1000:
+        for i, c in enumerate(a):
+            places[c] = places.get(c, 0) | 1 << i
+    else:
+        codes = np.frombuffer(a.encode("utf-32-le", "surrogatepass"), np.uint32)
+        for c in set(a):
+            bits = np.packbits(codes == ord(c), bitorder="little")
+            places[c] = int.from_bytes(bits.tobytes(), "little")
+    every, last = (1 << size) - 1, 1 << (size - 1)
+    up, down, edits, left = every, 0, size, len(b)
+    for c in b:
+        same = places.get(c, 0)
+        flat = ((((same & up) + up) ^ up) | same | down) & every
+        right_up = down | (every ^ (flat | up))
+        right_down = flat & up
+        if right_up & last:
+            edits += 1
+        elif right_down & last:
+            edits -= 1
+        left -= 1
+        if edits - left > most:  # each column takes off one edit at most
+            return False
+        right_up = (right_up << 1 | 1) & every
+        up = (right_down << 1 & every) | (every ^ (flat | right_up))
+        down = right_up & flat
+    return edits <= most
+
+
+def _few_edits_within(a: str, b: str, most: int) -> bool:
+    """The same along diagonals.
 
     Keeps, for each number of edits, how far every diagonal gets (Landau and
     Vishkin), so the work follows the edits and hardly the length.
@@ -206,7 +252,7 @@ def _alike(docs: DataFrame, lines: DataFrame, pairs: DataFrame, percent: int) ->
                    .select("high", _normal(F.col("line")).alias("line"))
                    .dropDuplicates(["high"]), "line-texts")
     longest = F.greatest(F.length("a_line"), F.length("b_line"))
-    allowed = F.least(F.floor(longest * (100 - percent) / 100), F.lit(MOST_EDITS)).cast("int")
+    allowed = F.floor(longest * (100 - percent) / 100).cast("int")
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
@@ -221,7 +267,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 90) -> Da
 
     Lines are numbered from 0.  Lines with fewer than ``min_words`` words are
     never repeats.  Two lines are alike when at most ``100 - percent`` percent
-    of the longer one's characters, and at most ``MOST_EDITS``, need editing.  Documents without an id, and
+    of the longer one's characters need editing.  Documents without an id, and
     NULL or empty texts, have no repeats.  Rows that share a doc_id count as
     one document, whose equal line numbers are one line.
     """

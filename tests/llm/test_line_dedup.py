@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from facturo.llm.line_dedup import edits_within, repeated_lines, without_repeated_lines
+from facturo.llm.line_dedup import _many_edits_within, edits_within, repeated_lines, without_repeated_lines
 
 # Made-up line of 250 words.
 LONG = " ".join(f"word{i}" for i in range(250))
@@ -49,7 +49,19 @@ def test_edits_within_equals_full_table():
             row, above = [i], row
             for j, y in enumerate(b, 1):
                 row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
-        assert [edits_within(a, b, k) for k in range(9)] == [row[-1] <= k for k in range(9)]
+        for within in (edits_within, _many_edits_within):
+            assert [within(a, b, k) for k in range(9)] == [row[-1] <= k for k in range(9)]
+
+
+def test_share_of_edits_counts_at_any_length(spark):
+    rng = random.Random(2)
+    line = " ".join(str(rng.randrange(10**5, 10**6)) for _ in range(3600))
+    other = list(line)
+    for i in range(0, len(line), 80):
+        other[i + (other[i] == " ")] = "x"
+    docs = frame(spark, [(1, line), (2, "".join(other))])
+    assert [r.doc_id for r in repeated_lines(docs).collect()] == [2]
+    assert not edits_within(line, "".join(other), 300)
 
 
 @pytest.mark.parametrize("n_words", [5, 8, 14, 30, 60])
