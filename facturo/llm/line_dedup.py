@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from facturo.llm.id_filter import split_by_ids
 from facturo.llm.linking import linked_groups
-from facturo.llm.word_hashes import mix, separators, slices, text_buffer, words_between
+from facturo.llm.word_hashes import (mix, separators, slices, text_buffer, word_counts,
+                                      words_between)
 from facturo.session import stored
 
 #: Everything in ASCII but digits and letters separates words.
@@ -87,17 +88,18 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                 doc = np.concatenate([np.arange(len(part)),
                                       np.searchsorted(texts, breaks - 1, "right") - 1])[order]
                 line = np.arange(len(doc)) - np.searchsorted(doc, doc)
-                hashes, counts = words_between(raw, np.append(bounds, len(raw)), _NOT_WORDS)
+                bounds = np.append(bounds, len(raw))
+                hashes, counts = words_between(raw, bounds, _NOT_WORDS)
                 ends = np.cumsum(counts)
                 starts = ends - counts
                 place = np.arange(len(hashes)) - np.repeat(starts, counts)
                 placed = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                kept = counts >= max(min_words, 1)
+                kept = word_counts(raw, bounds, counts) >= max(min_words, 1)
                 sums = np.append(np.uint64(0), np.cumsum(placed, dtype=np.uint64))
                 high = sums[ends[kept]] - sums[starts[kept]]
                 sums = np.append(np.uint64(0), np.cumsum(mix(~placed), dtype=np.uint64))
                 low = sums[ends[kept]] - sums[starts[kept]]
-                keys, letters, size = _sketches(raw, np.append(bounds, len(raw)), kept)
+                keys, letters, size = _sketches(raw, bounds, kept)
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(doc[kept])),
                      pa.array(line[kept].astype(np.int32)), pa.array(mix(high).view(np.int64)),
@@ -266,7 +268,8 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 90) -> Da
     """``doc_id, line, kept_doc_id, kept_line`` for each line that repeats an earlier one.
 
     Lines are numbered from 0.  Lines with fewer than ``min_words`` words are
-    never repeats.  Two lines are alike when at most ``100 - percent`` percent
+    never repeats; where a script has no spaces, two characters count as a word.
+    Two lines are alike when at most ``100 - percent`` percent
     of the longer one's characters need editing.  Documents without an id, and
     NULL or empty texts, have no repeats.  Rows that share a doc_id count as
     one document, whose equal line numbers are one line.

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturo.llm.id_filter import split_by_ids
-from facturo.llm.word_hashes import mix, separators, slices, text_buffer, words_between
+from facturo.llm.word_hashes import (mix, separators, slices, text_buffer, word_counts,
+                                      words_between)
 from facturo.session import stored
 
 _NOT_WORDS = separators((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 _SPACE = separators((0x09, 0x0D), (0x20, 0x20))
 
+_FULL_WIDTH_ENDS = [mark.encode() for mark in "。！？"]
+
 
 def _unit_starts(raw: np.ndarray) -> np.ndarray:
     """Byte positions where a line, a sentence or a capitalised word starts."""
@@ -32,7 +35,11 @@ def _unit_starts(raw: np.ndarray) -> np.ndarray:
     after = np.append(raw[1:], np.uint8(0))
     # A-Z, and the capitals from U+00C0 to U+00DE, which start with byte C3.
     capital = ((raw >= 65) & (raw <= 90)) | ((raw == 0xC3) & (after >= 0x80) & (after <= 0x9E))
-    return np.flatnonzero((before == 10) | (_SPACE[before] & (capital | closed)))
+    # Full-width sentence ends are followed by the next sentence without a space.
+    full = np.zeros(len(raw), bool)
+    for x, y, z in _FULL_WIDTH_ENDS:
+        full[3:] |= (raw[:-3] == x) & (raw[1:-2] == y) & (raw[2:-1] == z)
+    return np.flatnonzero((before == 10) | full | (_SPACE[before] & (capital | closed)))
 
 
 def unit_digests(docs: DataFrame) -> DataFrame:
@@ -47,7 +54,9 @@ def unit_digests(docs: DataFrame) -> DataFrame:
                 bounds = np.union1d(_unit_starts(raw), texts[:-1])
                 bounds = bounds[bounds < len(raw)]
                 ends = np.append(bounds[1:], len(raw))
-                hashes, counts = words_between(raw, np.append(bounds, len(raw)), _NOT_WORDS)
+                stretches = np.append(bounds, len(raw))
+                hashes, counts = words_between(raw, stretches, _NOT_WORDS)
+                sizes = word_counts(raw, stretches, counts)
                 last = np.cumsum(counts)
                 place = np.arange(len(hashes)) - np.repeat(last - counts, counts)
                 placed = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -60,7 +69,7 @@ def unit_digests(docs: DataFrame) -> DataFrame:
                     [part.column("doc_id").take(pa.array(doc)), pa.array(unit.astype(np.int32)),
                      pa.array((bounds[kept] - texts[doc]).astype(np.int32)),
                      pa.array((ends[kept] - texts[doc]).astype(np.int32)),
-                     pa.array(counts[kept].astype(np.int32)), pa.array(digest[kept].view(np.int64))],
+                     pa.array(sizes[kept].astype(np.int32)), pa.array(digest[kept].view(np.int64))],
                     ["doc_id", "unit", "start", "end", "n_words", "digest"])
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
@@ -72,7 +81,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 40) -> DataFrame:
 
     A passage is a run of units that all occur earlier in the corpus, with at
     least ``min_words`` words; ``start`` and ``end`` are offsets into the
-    original text in UTF-8 bytes.  NULL and empty texts, and documents without
+    original text in UTF-8 bytes.  Where a script has no spaces, two characters
+    count as a word.  NULL and empty texts, and documents without
     an id, have none.  Rows that share a doc_id count as one document.
     """
     units = stored(unit_digests(docs), "units")

@@ -104,6 +104,25 @@ def words_between(raw: np.ndarray, bounds: np.ndarray,
     return np.concatenate(hashes), np.diff(np.searchsorted(at, bounds))
 
 
+def unspaced_characters(raw: np.ndarray) -> np.ndarray:
+    """Flags the first byte of each character of a script without spaces between words.
+
+    These are Chinese characters, Japanese kana, Thai, Lao, Burmese and Khmer.
+    """
+    after = np.append(raw[1:], np.uint8(0))
+    return (((raw >= 0xE4) & (raw <= 0xE9)) | ((raw == 0xE3) & (after > 0x80))
+            | ((raw == 0xE0) & (after >= 0xB8) & (after <= 0xBB))
+            | ((raw == 0xE1) & ((after == 0x80) | (after == 0x81) | (after == 0x82)
+                                | (after == 0x9E) | (after == 0x9F)))
+            | ((raw == 0xF0) & (after >= 0xA0)))
+
+
+def word_counts(raw: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` of each stretch, or half its characters without spaces if that is more."""
+    total = np.append(0, np.cumsum(unspaced_characters(raw), dtype=np.int64))
+    return np.maximum(counts, np.diff(total[bounds]) // 2)
+
+
 def shingle_sets(hashes: np.ndarray, counts: np.ndarray, width: int):
     """Each text's distinct shingles of ``width`` words, as a sorted array.
 

@@ -79,3 +79,11 @@ def test_most_near_lines_are_found_at_every_length(spark, n_words):
     found = {(r.doc_id, r.kept_doc_id) for r in repeated_lines(frame(spark, rows)).collect()}
     assert allowed == 150 and all(a == b + 1 and b % 2 == 0 for a, b in found)
     assert len(found) >= 0.93 * allowed
+
+
+def test_scripts_without_spaces(spark):
+    chinese, thai = "今天的天气很好我们一起去公园散步吧", "วันนี้อากาศดีมากเราไปเดินเล่นกัน"
+    docs = frame(spark, [(1, f"{chinese}\n{thai}\n你好"), (2, f"你好\n{thai}\n{chinese}"),
+                         (3, chinese.replace("公", "花"))])
+    assert {tuple(r) for r in repeated_lines(docs).collect()} == {
+        (2, 1, 1, 1), (2, 2, 1, 0), (3, 0, 1, 0)}

@@ -31,3 +31,11 @@ def test_copies_within_one_text_and_whole_copies(spark):
 
 def test_no_rows(spark):
     assert without_repeated_passages(frame(spark, [])).collect() == []
+
+
+def test_script_without_spaces(spark):
+    # Made-up text: eight sentences of twelve characters.
+    passage = "".join(f"今天天气很好我们去公园{c}。" for c in "一二三四五六七八")
+    docs = frame(spark, [(1, f"第一篇。{passage}"), (2, f"另外一篇。{passage}完了")])
+    assert [(r.doc_id, r.text) for r in without_repeated_passages(docs).collect()] == [
+        (2, "另外一篇。完了")]
