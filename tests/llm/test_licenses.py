@@ -1,4 +1,4 @@
-from facturo.llm.licenses import NOTICES, align, license_notices
+from facturo.llm.licenses import NOTICES, align, license_notices, license_texts
 
 
 def test_alignment_recurses_into_gaps():
@@ -28,3 +28,20 @@ def test_tables(spark, root_mid):
     got = {(r.doc_id, r.license) for r in license_notices(docs).collect()}
     want = {(r.doc_id, n) for r in docs.collect() for n, t in NOTICES.items() if t in r.text}
     assert got == want and want
+
+
+def test_full_texts_and_headers(spark):
+    texts = license_texts()
+    assert len(texts) >= 20
+    rows = [(i, f"Own words before.\n{text}\nAnd some after it.") for i, (_, text) in enumerate(texts)]
+    mit = dict(texts)["MIT"]
+    rows += [(100, "# " + mit.replace("\n", "\n# ").replace("AUTHORS", "WRITERS")), (101, mit + mit)]
+    got = {}
+    for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got.setdefault(r.doc_id, []).append(r)
+    for i, (name, text) in enumerate(texts):
+        best = max(got[i], key=lambda r: r.end_char - r.start_char)
+        assert best.license == name and best.coverage > 0.9, (name, got[i])
+        assert best.end_char - best.start_char > 0.9 * len(text.strip())
+    assert [r.license for r in got[100]] == ["MIT"] and got[100][0].coverage < 1
+    assert [r.license for r in got[101]] == ["MIT", "MIT"]
