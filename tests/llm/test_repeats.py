@@ -36,6 +36,18 @@ def test_no_rows(spark):
 def test_script_without_spaces(spark):
     # Made-up text: eight sentences of twelve characters.
     passage = "".join(f"今天天气很好我们去公园{c}。" for c in "一二三四五六七八")
-    docs = frame(spark, [(1, f"第一篇。{passage}"), (2, f"另外一篇。{passage}完了")])
+    docs = frame(spark, [(1, f"第一篇。{passage}"), (2, f"另外两章。{passage}完了")])
     assert [(r.doc_id, r.text) for r in without_repeated_passages(docs).collect()] == [
-        (2, "另外一篇。完了")]
+        (2, "另外两章。完了")]
+
+
+def test_passages_cut_anywhere_and_whole_lines(spark):
+    # Made-up text without capitals or sentence ends.
+    words = [f"w{i}" for i in range(200)]
+    line = " ".join(f"line{i}" for i in range(12))
+    docs = frame(spark, [(1, " ".join(words) + "\n" + line),
+                         (2, "some own words " + " ".join(words[33:74]) + " and more\n" + line),
+                         (3, "some other words " + " ".join(words[50:89]) + " are too few"),
+                         (4, "again " * 100)])
+    got = {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}
+    assert got == {2: "some own words and more\n", 4: "again " * 40}
