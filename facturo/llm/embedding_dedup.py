@@ -5,6 +5,9 @@ which sides of them a vector lies.  Sorted by that number, similar vectors
 tend to stand close together, so each is compared with a bounded window of
 neighbours.  Passes are independent; a pair found in any of them counts.
 Equal vectors are compared once and weighted by their number.
+
+A window does not hold all neighbours in a large group.  There the links are counted by
+matrix products over all pairs of blocks of the group, which give counts only.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from facturo.session import stored
 PASSES = 32
 WINDOW = 48
 _ROWS = 20_000
+_BLOCK = 1000
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -88,6 +92,36 @@ def _neighbours(keyed: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def _links_in_groups(members: DataFrame, least: float) -> DataFrame:
+    """``node, others`` for ``node, component, n, copies, vector``: all links in each group."""
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
+    paired = (members.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+              .select("component", F.least("block", "other").alias("low"),
+                      F.greatest("block", "other").alias("high"), "block", "node", "copies",
+                      "vector"))
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        block, node = table["block"].to_numpy(), table["node"].to_numpy()
+        copies = table["copies"].to_numpy()
+        unit = _unit_rows(table["vector"].combine_chunks())
+        low, high = (np.flatnonzero(block == table[c][0].as_py()) for c in ("low", "high"))
+        others = np.zeros(len(node), np.int64)
+        if not len(low) or not len(high):
+            return pa.table({"node": node, "others": others})
+        for begin in range(0, len(low), _BLOCK):
+            rows = low[begin:begin + _BLOCK]
+            close = (unit[rows] @ unit[high].T >= least) & (node[rows][:, None] != node[high])
+            others[rows] += close @ copies[high]
+            if block[low[0]] != block[high[0]]:
+                others[high] += copies[rows] @ close
+        return pa.table({"node": node, "others": others})
+
+    return (paired.groupBy("component", "low", "high").applyInArrow(count, "node long, others long")
+            .groupBy("node").agg(F.sum("others").alias("others")))
+
+
 def similar_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 11) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row.
 
@@ -120,6 +154,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, seed: int = 11) ->
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     reach = (both.join(nodes.select(F.col("node").alias("b"), "copies"), "b")
              .groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others")))
+    large = found.groupBy("component").agg(F.count("*").alias("n")).filter(F.col("n") > WINDOW)
+    members = stored(found.join(large, "component").join(nodes.select("node", "copies"), "node"),
+                     "large-groups")
+    reach = (reach.join(members, "node", "left_anti").unionByName(_links_in_groups(
+        members.join(distinct.select("node", "vector"), "node"), least)))
     about = stored(nodes.join(found, "node", "left").join(reach, "node", "left").select(
         "label", "digest", F.coalesce("component", "node").alias("component"),
         (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n")), "vector-groups")

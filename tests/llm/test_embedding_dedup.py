@@ -30,3 +30,15 @@ def test_odd_vectors(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors(table).collect()}
     assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1)} | {i: (0, i) for i in range(4, 13)}
     assert similar_vectors(table.limit(0)).collect() == []
+
+
+def test_all_links_of_a_large_group_count(spark):
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=16) + 0.11 * rng.normal(size=(2500, 16))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in similar_vectors(table).collect()}
+    assert near.max() > 1000 and sum(got.values()) >= 0.999 * near.sum()
+    assert all(got[i] <= n for i, n in enumerate(near.tolist()))
