@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturo.llm import (decontamination, embedding_dedup, language, licenses, line_dedup,
-                         ngram_join, repeats, sentence_pieces, token_counts, warc)
+                         ngram_join, packing, repeats, sentence_pieces, token_counts, warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +74,10 @@ def run_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def run_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line that repeats an earlier one, and where that is."""
     return line_dedup.repeated_lines(_table(spark, root, "documents"))
+
+
+def run_packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, root, "documents"),
+                                  tokenizer_file("byte_bpe_50k.json"), with_ids=False)
+    return packing.pack(pieces).drop("number")
