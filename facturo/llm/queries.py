@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facturo.llm import (decontamination, embedding_dedup, language, licenses, line_dedup,
-                         ngram_join, packing, repeats, sentence_pieces, token_counts, warc)
+                         ngram_join, packing, repeats, sentence_pieces, spelling, token_counts, warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def run_packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, root, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"), with_ids=False)
     return packing.pack(pieces).drop("number")
+
+
+def run_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The frequent words of the documents and the more usual word that each is a variant of."""
+    return spelling.spelling_variants(
+        spelling.word_counts(_table(spark, root, "documents"), drop_one_in=199))
