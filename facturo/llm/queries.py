@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facturo.llm import (decontamination, embedding_dedup, language, licenses, line_dedup,
-                         ngram_join, packing, repeats, sentence_pieces, spelling, token_counts, warc)
+from facturo.llm import (decontamination, divergence, embedding_dedup, language, licenses,
+                         line_dedup, ngram_join, packing, repeats, sentence_pieces,
+                         spelling, token_counts, warc)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +88,8 @@ def run_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """The frequent words of the documents and the more usual word that each is a variant of."""
     return spelling.spelling_variants(
         spelling.word_counts(_table(spark, root, "documents"), drop_one_in=199))
+
+
+def run_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
