@@ -87,27 +87,6 @@ def enrich_ledger(docs: DataFrame, customers: DataFrame, categories: DataFrame,
         "category_id", "category_name", "category_color", "amount_usd")
 
 
-def filter_ledger(ledger: DataFrame, years=None, category_id=None, customer_id=None,
-                  search: str | None = None) -> DataFrame:
-    """AND together the optional report filters.
-
-    ``years`` is one year or a list; ``search`` is a case-insensitive LIKE
-    on the customer name with apostrophes removed (``%`` and ``_`` stay
-    wildcards); a NULL name never matches.
-    """
-    out = ledger
-    if years is not None:
-        ys = [years] if isinstance(years, int) else list(years)
-        out = out.filter(F.col("year").isin(ys))
-    if category_id is not None:
-        out = out.filter(F.col("category_id") == F.lit(category_id))
-    if customer_id is not None:
-        out = out.filter(F.col("customer_id") == F.lit(customer_id))
-    if search is not None:
-        out = out.filter(F.col("customer_name").ilike(f"%{search.replace(chr(39), '')}%"))
-    return out
-
-
 def carried_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Rate for every month with documents, carrying the last usable one forward.
 

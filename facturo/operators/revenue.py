@@ -52,9 +52,9 @@ def global_kpis(converted: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(converted: DataFrame) -> DataFrame:
-    """Per calendar month with data: gross and net in both currencies."""
-    return converted.groupBy("year", "month").agg(
+def monthly_revenue(converted: DataFrame, *keys: str) -> DataFrame:
+    """Per calendar month with data, and ``keys`` if any: gross and net in both currencies."""
+    return converted.groupBy(*keys, "year", "month").agg(
         gross("amount_ars").alias("gross_ars"),
         gross("amount_usd").alias("gross_usd"),
         net("amount_ars").alias("net_ars"),

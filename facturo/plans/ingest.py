@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facturo.operators import cleaning
+from facturo.operators import cleaning, reconciliation
 from facturo.session import stored
 from facturo.sources.tables import read_table
 
@@ -53,3 +53,13 @@ def run_rejected_invoice_rows(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     headers, data = _data(spark, root)
     return cleaning.ingest_audit(headers, cleaning.clean_invoices(data))
+
+
+def run_reconcile_load(spark: SparkSession, root: str) -> DataFrame:
+    """Balance of exported and stored documents by file; missing documents are stored beside it."""
+    rows, docs = _rows(spark, root), read_table(spark, root, "fiscal_docs")
+    compared = stored(reconciliation.compare_documents(
+        cleaning.clean_invoices(_data(spark, root)[1]), docs), "compared-documents")
+    stored(compared.filter("missing > 0").select(*reconciliation.DOCUMENT, "missing"),
+           "missing-documents")
+    return reconciliation.file_balance(rows.select("source_file").distinct(), compared)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from facturo.operators import periods, quality, revenue
 from facturo.operators.ledger import (convert_currency, enrich_ledger,
                                      monthly_revenue_carried_rates)
 from facturo.operators.ranking import global_rank
+from facturo.operators.requests import ReportRequest, answer_requests
 from facturo.operators.review import pending_reviews, review_queue
 from facturo.functions.labels import label_monthly
 from facturo.sources.tables import read_table
@@ -22,6 +25,11 @@ FILTER_CATEGORY, FILTER_SEARCH = 3, "rio"
 SEARCH_CATEGORY, SEARCH_TEXT, SEARCH_CURRENCY = 2, "mar", "USD"
 TRACKED_CUSTOMER = 7310459822641109873
 
+#: One request with each kind of filter, and one that mixes them.
+REQUESTS = (ReportRequest(), ReportRequest(years=(2024, 2025)), ReportRequest(category_id=2),
+            ReportRequest(customer_id=TRACKED_CUSTOMER),
+            ReportRequest(years=(2025,), category_id=1, search="d'el_sur"))
+
 
 def converted_docs(spark: SparkSession, root: str) -> DataFrame:
     """Stored documents with period and dollar amount."""
@@ -250,3 +258,10 @@ def run_credit_note_ratio(spark: SparkSession, root: str) -> DataFrame:
 def run_monthly_rate_gaps_filled(spark: SparkSession, root: str) -> DataFrame:
     return monthly_revenue_carried_rates(read_table(spark, root, "fiscal_docs"),
                                          read_table(spark, root, "exchange_rates"))
+
+
+def run_report_requests(spark: SparkSession, root: str,
+                        requests: Sequence[ReportRequest] = REQUESTS) -> DataFrame:
+    """Monthly revenue for every request of a batch."""
+    return answer_requests(converted_docs(spark, root), read_table(spark, root, "customers"),
+                           read_table(spark, root, "categories"), requests)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from facturo.schemas import TABLES
 
 
-def _hadoop_path_exists(df_or_spark, path: str) -> bool:
-    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -24,7 +23,7 @@ def _hadoop_path_exists(df_or_spark, path: str) -> bool:
 
 def is_complete(spark, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
-    return _hadoop_path_exists(spark, os.path.join(path, "_SUCCESS"))
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_snapshot(df: DataFrame | Callable[[], DataFrame], path: str, partition_by: list[str] | None = None,

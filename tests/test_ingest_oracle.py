@@ -17,6 +17,7 @@ JOBS = {
     "credit_note_flagging": ingest.run_credit_note_flagging,
     "rejected_invoice_rows": ingest.run_rejected_invoice_rows,
     "ingest_audit": ingest.run_ingest_audit,
+    "reconcile_load": ingest.run_reconcile_load,
 }
 
 
