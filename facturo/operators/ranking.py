@@ -40,6 +40,29 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
             .select(name, *df.columns))
 
 
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                name: str = "rank") -> DataFrame:
+    """Number the rows of each group 1..n in ``order`` (a total order), for groups of any size.
+
+    As in :func:`global_rank`, sorted rows are stored with their partition and place.  A
+    group can span several partitions; its rows in earlier ones are added from one
+    count for each group and partition.  ``keys`` must not be NULL.
+    """
+    by = [F.col(k) for k in keys]
+    ordered = (df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id()))
+    local = stored(ordered, "ranked-rows")
+    runs = local.groupBy(*keys, "_part").agg(F.min("_pos").alias("_first"),
+                                             F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(*keys, "_part", "_first",
+                          F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, [*keys, "_part"])
+            .withColumn(name, F.col("_off") + F.col("_pos") - F.col("_first") + 1)
+            .select(*df.columns, name))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` numbered 1..k.
 

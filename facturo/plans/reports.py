@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from facturo.operators import categories as cat_ops
 from facturo.operators import customers as cust_ops
-from facturo.operators import periods, quality, revenue
+from facturo.operators import books, periods, quality, revenue
 from facturo.operators.ledger import (convert_currency, enrich_ledger,
                                      monthly_revenue_carried_rates)
 from facturo.operators.ranking import global_rank
@@ -265,3 +265,19 @@ def run_report_requests(spark: SparkSession, root: str,
     """Monthly revenue for every request of a batch."""
     return answer_requests(converted_docs(spark, root), read_table(spark, root, "customers"),
                            read_table(spark, root, "categories"), requests)
+
+
+def run_annual_book(spark: SparkSession, root: str) -> DataFrame:
+    """Annual pages of every year, in both currencies."""
+    return books.annual_book(converted_docs(spark, root))
+
+
+def run_category_book(spark: SparkSession, root: str) -> DataFrame:
+    """Category figures of every year and of all time, in both currencies."""
+    return books.category_book(converted_docs(spark, root), read_table(spark, root, "customers"),
+                               read_table(spark, root, "categories"))
+
+
+def run_customer_year_book(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and rank of every customer in every year, in both currencies."""
+    return books.customer_year_book(converted_docs(spark, root))
