@@ -49,8 +49,8 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     """In how many documents the n-grams of each slot occur, over all documents.
 
-    Every task sums its own documents; segments of the table are then summed
-    in parallel.  What reaches the caller has a fixed size.
+    Every task sums its own documents and sends the slots that occur there; segments of
+    the table are then summed in parallel.  What reaches the caller has a fixed size.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_SLOTS_LOG2, np.uint32)
@@ -59,25 +59,29 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
                 found = list(_sets(part, width))
                 total += np.bincount(_slot(np.concatenate(found)),
                                      minlength=len(total)).astype(np.uint32)
-        if total.any():
-            parts = total.reshape(_SEGMENTS, -1)
-            yield pa.record_batch([pa.array(range(_SEGMENTS), pa.int32()),
-                                   pa.array([p.tobytes() for p in parts], pa.binary())],
-                                  ["segment", "counts"])
+        for segment, part in enumerate(total.reshape(_SEGMENTS, -1)):
+            used = np.flatnonzero(part).astype(np.uint32)
+            if len(used):
+                yield pa.record_batch([pa.array([segment], pa.int32()),
+                                       pa.array([used.tobytes()], pa.binary()),
+                                       pa.array([part[used].tobytes()], pa.binary())],
+                                      ["segment", "slots", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(counts.as_buffer(), np.uint32)
-                sums[segment] = sums.get(segment, np.uint64(0)) + part
+            for segment, slots, counts in zip(batch[0].to_pylist(), batch[1], batch[2]):
+                if segment not in sums:
+                    sums[segment] = np.zeros((1 << COUNT_SLOTS_LOG2) // _SEGMENTS, np.uint64)
+                sums[segment][np.frombuffer(slots.as_buffer(), np.uint32)] += np.frombuffer(
+                    counts.as_buffer(), np.uint32)
         yield pa.record_batch([pa.array(list(sums), pa.int32()),
                                pa.array([s.astype(np.uint64).tobytes() for s in sums.values()],
                                         pa.binary())], ["segment", "counts"])
 
-    schema = "segment int, counts binary"
-    rows = (docs.select("text").mapInArrow(count, schema)
-            .repartition(_SEGMENTS // 4, "segment").mapInArrow(add, schema).collect())
+    rows = (docs.select("text").mapInArrow(count, "segment int, slots binary, counts binary")
+            .repartition(_SEGMENTS // 4, "segment")
+            .mapInArrow(add, "segment int, counts binary").collect())
     table = np.zeros((_SEGMENTS, (1 << COUNT_SLOTS_LOG2) // _SEGMENTS), np.uint64)
     for row in rows:
         table[row.segment] = np.frombuffer(row.counts, np.uint64)
