@@ -6,11 +6,10 @@ absent and slices need not add up to the global net.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facturo.functions.numbers import zero_money, as_money, percent_of
-from facturo.operators.joins import broadcast_if_small
 from facturo.operators.ledger import UNCATEGORISED, UNCATEGORISED_COLOR
 
 
@@ -72,19 +71,40 @@ def category_scorecard(categories: DataFrame, summary: DataFrame) -> DataFrame:
         as_money(avg).alias("avg_ticket"))
 
 
+#: Rules are found by this many characters of their longest literal part.
+_GRAM = 3
+
+
+def _rule_gram(pattern: Column) -> Column:
+    """The start of the longest part without wildcards; empty if all parts are shorter."""
+    parts = F.transform(F.split(pattern, r"\\.|[%_]"), lambda part: F.struct(
+        F.length(part).alias("size"), part.alias("text")))
+    longest = F.array_max(parts)
+    return F.when(longest["size"] >= _GRAM, F.substring(longest["text"], 1, _GRAM)).otherwise("")
+
+
+def _name_grams(name: Column) -> Column:
+    """Every run of characters of a name that a rule can be found by, and the empty one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name) - _GRAM + 1, F.lit(1)))
+    grams = F.transform(starts, lambda at: F.substring(name, at, F.lit(_GRAM)))
+    return F.array_distinct(F.array_append(grams, F.lit("")))
+
+
 def assign_categories(customers: DataFrame, rules: DataFrame) -> DataFrame:
     """Set each customer's category from ordered name patterns.
 
     A rule matches when the whole canonical name matches its LIKE pattern
     ignoring case; the matching rule with the highest ``rule_no`` wins, and a
-    customer no rule matches keeps its stored category.  The rule list is an
-    admin table, broadcast after a size check; the match is a broadcast
-    nested-loop join over customers, never a shuffle of customers.
+    customer no rule matches keeps its stored category.  A name is only tested
+    against rules that share three characters in a row with it, which an
+    equi-join finds, and against the few rules without so long a literal part.
     """
-    r = broadcast_if_small(rules.select(F.col("rule_no"), F.col("pattern"),
-                                        F.col("category_id").alias("_rule_cat")))
-    matched = (customers.select("id", "canonical_name")
-               .join(r, F.expr("lower(canonical_name) LIKE lower(pattern)"))
+    r = rules.select("rule_no", F.lower("pattern").alias("_pattern"),
+                     F.col("category_id").alias("_rule_cat")).withColumn(
+                         "_gram", _rule_gram(F.col("_pattern")))
+    names = customers.select("id", F.lower("canonical_name").alias("_name"))
+    matched = (names.withColumn("_gram", F.explode(_name_grams(F.col("_name"))))
+               .join(r, "_gram").filter(F.expr("_name LIKE _pattern"))
                .groupBy("id").agg(F.max_by("_rule_cat", "rule_no").alias("_new_cat")))
     return (customers.join(matched, "id", "left")
             .select("id", "canonical_name",
