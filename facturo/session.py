@@ -9,9 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: For each open ``temporary_tables`` block, the folders written in it so far.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
+
 
 def build_session(master: str = "local[*]", app_name: str = "facturo",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
@@ -73,13 +79,34 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     This cuts lineage so that a lost executor costs no recomputation, and
     gives the planner true sizes: later joins can be broadcast when small and
-    split when a key is hot.
+    split when a key is hot.  With ``keep``, the table outlives the innermost
+    ``temporary_tables`` block.
     """
     path = work_dir(df.sparkSession, purpose)
+    open_blocks = _blocks.get()[:-1] if keep else _blocks.get()
+    if open_blocks:
+        open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside the block when it ends.
+
+    A result that is used after the block has to be stored with ``keep``.
+    """
+    made: list[str] = []
+    token = _blocks.set((*_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
