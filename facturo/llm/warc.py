@@ -26,6 +26,8 @@ _READ = 1 << 18
 _END = b"\r\n\r\n"
 #: Payloads below this size are always stored, as a reference would not be shorter.
 LEAST_SHARED_BYTES = 100
+#: Beyond so many ranges, a reading task takes several.
+MOST_READING_TASKS = 50_000
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -137,12 +139,21 @@ class _Member:
         return self.at - len(self.decoder.unused_data)
 
 
+def _headers(member: _Member) -> dict[str, str]:
+    """A record's header fields by lower-case name; empty if it does not start like one."""
+    while len(member.text) < 5 and member.more():
+        pass
+    if not member.text.startswith(b"WARC/"):
+        return {}
+    lines = member.until(_END).decode("utf-8", "replace").split("\r\n")[1:]
+    fields = (line.partition(":") for line in lines if ":" in line)
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
+
+
 def _starts_record(file, at: int) -> bool:
     try:
-        member = _Member(file, at)
-        while len(member.text) < 5 and member.more():
-            pass
-        return member.text.startswith(b"WARC/")
+        fields = _headers(_Member(file, at))
+        return "warc-type" in fields and fields.get("content-length", "").isdecimal()
     except zlib.error:
         return False
 
@@ -163,12 +174,10 @@ def _first_record(file, begin: int, end: int) -> int | None:
 def _read_record(file, at: int) -> tuple[dict[str, str], int, str, int]:
     """Headers, payload size and digest of the record at ``at``, and the next one's place."""
     member = _Member(file, at)
-    head = member.until(_END).decode().split("\r\n")
-    fields = dict(line.split(": ", 1) if ": " in line else (line.rstrip(":"), "")
-                  for line in head[1:])
-    left = int(fields["Content-Length"])
-    if left and fields["Content-Type"].startswith("application/http"):
-        left -= len(member.until(_END)) + len(_END)
+    fields = _headers(member)
+    left = int(fields["content-length"])
+    if left and fields.get("content-type", "").startswith("application/http"):
+        left = max(0, left - len(member.until(_END)) - len(_END))
     size, digest = left, hashlib.sha256()
     while left:
         if not member.text and not member.more():
@@ -183,8 +192,11 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame
     """A row for each record of the archives ``path, size``.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
-    A response's size and digest are taken from the payload read; a damaged
-    payload raises an error.  A revisit has those of the page it refers to.
+    A response's size and digest are taken from the payload read; a payload
+    that differs from its recorded SHA-256 raises an error.  A revisit has the
+    size and digest that its headers give for the page it refers to, NULL where
+    they give none.  Records of other types, such as ``warcinfo`` and
+    ``request``, are skipped.  Records of other writers have no page_id.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,14 +207,19 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame
                     at = _first_record(file, row["begin"], row["end"])
                     while at is not None and at < row["end"]:
                         fields, size, digest, following = _read_record(file, at)
-                        told = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                        if fields["WARC-Type"] == "response" and told != digest:
-                            raise ValueError(f"damaged payload in {path} at {at}")
-                        number = {k: int(fields[k]) if fields.get(k) else None
-                                  for k in ("Page-ID", "Refers-To-Page-ID")}
-                        rows.append((number["Page-ID"], int(fields["Payload-Length"]), told,
-                                     fields["WARC-Type"], number["Refers-To-Page-ID"]))
-                        at = following
+                        at, here = following, at
+                        kind = fields["warc-type"].lower()
+                        if kind not in ("response", "revisit"):
+                            continue
+                        known, _, told = fields.get("warc-payload-digest", "").partition(":")
+                        told = told if known.lower() == "sha256" else None
+                        if kind == "response" and told and told != digest:
+                            raise ValueError(f"damaged payload in {path} at {here}")
+                        page, refers_to, length = (
+                            int(fields[k]) if fields.get(k) else None
+                            for k in ("page-id", "refers-to-page-id", "payload-length"))
+                        rows.append((page, size, digest, kind, None) if kind == "response"
+                                    else (page, length, told, kind, refers_to))
                 if rows:
                     yield pa.record_batch(
                         [pa.array(c, t) for c, t in zip(zip(*rows), (
@@ -212,8 +229,9 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame
     ranges = archives.filter("size > 0").select(
         "path", "size", F.explode(F.expr(f"sequence(0L, size - 1, {split_bytes}L)")).alias("begin"))
     ranges = ranges.select("path", "begin", F.least(F.col("begin") + split_bytes, "size").alias("end"))
-    # One range a task, as far as the shuffle's partitions go.
-    return ranges.repartition("path", "begin").mapInArrow(
+    # A fixed number, since Spark would merge rows as small as these into one task.
+    tasks = min(max(ranges.count(), 1), MOST_READING_TASKS)
+    return ranges.repartition(tasks).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
               "refers_to long")
 

@@ -42,3 +42,32 @@ def test_round_trip_over_any_split(spark):
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert archive_round_trip(spark, pages).collect() == []
+
+
+def test_each_range_has_a_task(spark):
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 256), 9) html")
+    archives = write_archives(pages.repartition(1), work_dir(spark, "warc-test"))
+    split = archives.agg({"size": "sum"}).first()[0] // 20 + 1
+    assert read_archives(archives, split).rdd.getNumPartitions() == 20
+    assert read_archives(archives, split).count() == 400
+
+
+def test_records_of_other_writers(spark, scratch):
+    # Made-up archive with record types, digests and header spelling that this writer does not use.
+    def record(kind, body, *more):
+        head = ["WARC/1.0", f"WARC-Type:{kind}", f"content-length: {len(body)}", *more]
+        return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n")
+
+    data = b"".join([
+        record("warcinfo", b"software: made up"),
+        record("request", b"GET / HTTP/1.1\r\n\r\n", "Content-Type: application/http"),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\nhello", "Content-Type: application/http",
+               "WARC-Payload-Digest: sha1:AAAA"),
+        record("revisit", b"", "WARC-Payload-Digest: sha1:AAAA")])
+    with open(f"{scratch}/other.warc.gz", "wb") as file:
+        size = file.write(data)
+    archives = spark.createDataFrame([(f"{scratch}/other.warc.gz", size)], "path string, size long")
+    want = [(None, 5, hashlib.sha256(b"hello").hexdigest(), "response", None),
+            (None, None, None, "revisit", None)]
+    for split in (40, 1 << 20):
+        assert sorted(map(tuple, read_archives(archives, split).collect()), key=str) == sorted(want, key=str)
