@@ -24,15 +24,17 @@ def split_by_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> tup
             .groupBy(F.bitmap_bucket_number("slot").alias("_bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")))
     own = slot(F.col(column))
-    place = F.bitmap_bit_position(own)
+    place = F.bitmap_bit_position("_slot")
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))),
                   16, 10).cast("int")
-    listed = F.col(column).isNotNull() & F.coalesce(
+    listed = F.col("_named") & F.coalesce(
         byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0, F.lit(False))
-    marked = (docs.withColumn("_bucket", F.bitmap_bucket_number(own))
-              .join(F.broadcast(bits), "_bucket", "left").withColumn("_listed", listed))
-    return (marked.filter("_listed").select(*docs.columns),
-            marked.filter("not _listed").select(*docs.columns))
+    # The row travels as one value, so that no column name of docs can clash.
+    marked = (docs.select(F.struct(*docs.columns).alias("_row"),
+                          F.bitmap_bucket_number(own).alias("_bucket"), own.alias("_slot"),
+                          F.col(column).isNotNull().alias("_named"))
+              .join(F.broadcast(bits), "_bucket", "left"))
+    return (marked.filter(listed).select("_row.*"), marked.filter(~listed).select("_row.*"))
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

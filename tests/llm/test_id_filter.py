@@ -10,3 +10,12 @@ def test_no_listed_row_is_lost(spark):
     assert maybe.count() + rest.count() == 5000
     assert {r.doc_id for r in without_ids(docs, ids).collect()} == (
         {None, *range(5000)} - want - {7})
+
+
+def test_any_column_name_is_kept(spark):
+    names = ["doc_id", "_bucket", "_bits", "_row", "_slot", "_named"]
+    docs = spark.createDataFrame([(i, *"abcde") for i in range(6)],
+                                 ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    left = without_ids(docs, spark.createDataFrame([(2,)], "doc_id long"))
+    assert left.columns == names
+    assert sorted(map(tuple, left.collect())) == [(i, *"abcde") for i in (0, 1, 3, 4, 5)]
