@@ -4,7 +4,8 @@ Lines are compared by their words alone: case of A-Z, punctuation and spacing
 do not count.  Equal lines are found by a 128-bit digest.  For nearly equal
 lines the characters of each distinct line's words are cut into overlapping
 grams of five bytes, and MinHashes of the grams make 16 keys of three.  Lines
-with a common key are compared by edit distance.  In samples of 5 words and more,
+with a common key, whose common grams stand at about the same places, are
+compared by edit distance.  In samples of 5 words and more,
 lines with one word changed, or with one character in 20 changed at random, have
 a common key in over 95 of 100 cases; with one character in 11 changed, three in
 four do.  Of each connected group the first line in the order of
@@ -34,18 +35,19 @@ _FEW_EDITS = 32
 _GRAM = 5
 _KEYS = 16
 _HASHES_PER_KEY = 3
-_COUNTERS = 16
+_PARTS = 32
+_AT_ONCE = 1 << 14
 _NEWLINE = 10
-_FACTORS = mix(np.arange(1, _KEYS * _HASHES_PER_KEY + 1, dtype=np.uint64)).astype(np.uint32) | 1
+_FACTORS = mix(np.arange(1, _KEYS * _HASHES_PER_KEY + 1, dtype=np.uint64)) & 0xFFFFFFFF | 1
 
 
 def _sketches(raw: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[
-        np.ndarray, np.ndarray, np.ndarray]:
-    """For each kept stretch between ``bounds``: keys, letter counts and characters.
+        np.ndarray, np.ndarray]:
+    """For each kept stretch between ``bounds``: keys, and the number of characters.
 
-    Nearly equal lines tend to share a key.  Letters and digits are counted in 16
-    counters, up to 255 in each; an edit changes their sum of differences by two
-    at most.  Separators are in none of the three.
+    Nearly equal lines tend to share the upper bits of a key.  Its lower 15 bits
+    tell where in the line its three grams start, in 32nds of the line.
+    Separators are in neither.
     """
     word = ~_NOT_WORDS[raw] & np.repeat(kept, np.diff(bounds))
     line = np.repeat(np.cumsum(kept) - 1, np.diff(bounds))[word]
@@ -53,10 +55,6 @@ def _sketches(raw: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[
     letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
     n = int(kept.sum())
     sizes = np.bincount(line, minlength=n)
-    ascii_only = letters < 128
-    counts = np.bincount(line[ascii_only] * _COUNTERS + letters[ascii_only] % _COUNTERS,
-                         minlength=n * _COUNTERS)
-    counts = np.minimum(counts, 255).astype(np.uint8).view(np.int64).reshape(n, 2)
     characters = np.bincount(line[(letters & 0xC0) != 0x80], minlength=n)
     # Zero bytes after each line keep its last grams apart from the next line.
     padded = np.zeros(len(letters) + _GRAM * n, np.uint8)
@@ -64,15 +62,36 @@ def _sketches(raw: np.ndarray, bounds: np.ndarray, kept: np.ndarray) -> tuple[
     grams = np.zeros(len(padded), np.uint64)
     for k in range(_GRAM):
         grams[:len(padded) - k] |= padded[k:].astype(np.uint64) << np.uint64(8 * k)
-    grams = mix(grams).astype(np.uint32)
+    grams = mix(grams) << np.uint64(32)
     starts = np.cumsum(sizes + _GRAM) - sizes - _GRAM
-    whole = np.stack([starts, starts + np.maximum(sizes - _GRAM + 1, 1)], axis=1).ravel()
-    keys = np.zeros((n, _KEYS), np.uint64)
-    if n:
+    ends = starts + np.maximum(sizes - _GRAM + 1, 1)
+    hashes = np.zeros((len(_FACTORS), n), np.uint64)
+    places = np.zeros((len(_FACTORS), n), np.uint64)
+    first = 0
+    while first < n:  # as many lines at a time as fit into a processor's cache
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + _AT_ONCE, "right")))
+        begin, end = starts[first], starts[last - 1] + sizes[last - 1] + _GRAM
+        text = (padded[begin:end] & 0xC0) != 0x80
+        place = np.cumsum(text, dtype=np.uint64) - text
+        whole = np.stack([starts[first:last], ends[first:last]], axis=1).ravel() - begin
+        values = np.empty(end - begin, np.uint64)
         for i, factor in enumerate(_FACTORS):
-            least = np.minimum.reduceat(grams * factor, whole)[::2]
-            keys[:, i // _HASHES_PER_KEY] = mix(keys[:, i // _HASHES_PER_KEY] + least + np.uint64(i))
-    return keys.view(np.int64), counts, characters
+            np.multiply(grams[begin:end], factor, out=values)
+            values |= place
+            hashes[i, first:last] = np.minimum.reduceat(values, whole)[::2]
+        places[:, first:last] = (hashes[:, first:last] & 0xFFFFFFFF) - place[whole[::2]]
+        first = last
+    hashes >>= 32
+    places = np.minimum(places * _PARTS // np.maximum(characters, 1).astype(np.uint64), _PARTS - 1)
+    keys = np.zeros((n, _KEYS), np.uint64)
+    for key in range(_KEYS):
+        of_key = slice(key * _HASHES_PER_KEY, (key + 1) * _HASHES_PER_KEY)
+        for i, least in enumerate(hashes[of_key]):
+            keys[:, key] = mix(keys[:, key] + least + np.uint64(key * _HASHES_PER_KEY + i))
+        keys[:, key] &= ~np.uint64((1 << 15) - 1)
+        for i, part in enumerate(places[of_key]):
+            keys[:, key] |= part << np.uint64(5 * i)
+    return keys.view(np.int64), characters
 
 
 def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
@@ -99,20 +118,20 @@ def line_digests(docs: DataFrame, min_words: int) -> DataFrame:
                 high = sums[ends[kept]] - sums[starts[kept]]
                 sums = np.append(np.uint64(0), np.cumsum(mix(~placed), dtype=np.uint64))
                 low = sums[ends[kept]] - sums[starts[kept]]
-                keys, letters, size = _sketches(raw, bounds, kept)
+                keys, size = _sketches(raw, bounds, kept)
                 yield pa.record_batch(
                     [part.column("doc_id").take(pa.array(doc[kept])),
                      pa.array(line[kept].astype(np.int32)), pa.array(mix(high).view(np.int64)),
                      pa.array(low.view(np.int64)),
                      pa.array((size + counts[kept] - 1).astype(np.int32)),  # with spaces
-                     pa.array(letters[:, 0]), pa.array(letters[:, 1]),
+                     pa.array(size.astype(np.int32)),
                      pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), _KEYS)
                      .cast(pa.list_(pa.int64()))],
-                    ["doc_id", "line", "high", "low", "size", "letters_a", "letters_b", "keys"])
+                    ["doc_id", "line", "high", "low", "size", "letters", "keys"])
 
     return docs.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, line int, high long, low long, size int, letters_a long, "
-                  "letters_b long, keys array<long>")
+        describe, "doc_id long, line int, high long, low long, size int, letters int, "
+                  "keys array<long>")
 
 
 def _normal(line):
@@ -230,16 +249,20 @@ def _cut_lines(texts: DataFrame) -> DataFrame:
 
 
 def _may_be_alike(percent: int) -> Callable[[Column, Column], Column]:
-    """Whether sizes and letter counts leave room for few enough edits; never wrong to say no."""
+    """Whether sizes and the places of common grams leave room for few enough edits.
+
+    An edit moves what follows it by one character at most.  Places are known
+    to a 32nd of a line, which the comparison allows for.
+    """
     def holds(a: Column, b: Column) -> Column:
-        allowed = F.floor(F.greatest(a["size"], b["size"]) * (100 - percent) / 100)
-        differ = F.lit(0)
-        for name in ("letters_a", "letters_b"):
-            for shift in range(0, 64, 8):
-                x, y = (F.shiftrightunsigned(side[name], shift).bitwiseAND(F.lit(255))
-                        for side in (a, b))
-                differ += F.abs(x - y)
-        return (F.abs(a["size"] - b["size"]) <= allowed) & (differ <= 2 * allowed)
+        longest = F.greatest(a["size"], b["size"])
+        allowed = F.floor(longest * (100 - percent) / 100)
+        near = F.abs(a["size"] - b["size"]) <= allowed
+        for shift in (0, 5, 10):
+            x, y = (F.shiftright(side["places"], shift).bitwiseAND(F.lit(_PARTS - 1))
+                    * side["letters"] for side in (a, b))
+            near &= F.abs(x - y) <= _PARTS * allowed + F.greatest(a["letters"], b["letters"])
+        return near
 
     return holds
 
@@ -279,9 +302,10 @@ def repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 90) -> Da
     firsts = stored(lines.groupBy("high", "low").agg(F.min(place).alias("first"),
                                                      F.count("*").alias("n")), "first-lines")
     single = lines.join(firsts, ["high", "low"]).filter(place == F.col("first"))
-    index = single.select(F.explode("keys").alias("key"), F.col("high").alias("node"),
-                          F.lit(0).alias("weight"),
-                          F.struct("size", "letters_a", "letters_b").alias("about"))
+    places = F.col("key").bitwiseAND(F.lit((1 << 15) - 1)).cast("int").alias("places")
+    index = (single.select("high", "size", "letters", F.explode("keys").alias("key"))
+             .select(F.shiftright("key", 15).alias("key"), F.col("high").alias("node"),
+                     F.lit(0).alias("weight"), F.struct("size", "letters", places).alias("about")))
     groups = linked_groups(index, _may_be_alike(percent),
                            lambda pairs: _alike(docs, single, pairs, percent))
     alike = stored(firsts.join(groups.withColumnRenamed("node", "high"), "high"), "alike")
