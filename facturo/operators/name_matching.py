@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facturo.functions.similarity import lcs_column, meets_threshold, score_from_lcs
-from facturo.operators.resolution import (PROFILE_FIELDS, THRESHOLD, may_match, name_keys,
-                                          segment_index, segment_probes, with_char_profile)
+from facturo.operators.resolution import (THRESHOLD, name_keys, segment_index, segment_matches,
+                                          segment_probes, with_char_profile)
 from facturo.session import stored
 
 
@@ -33,18 +33,14 @@ def alias_index(aliases: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     Each row carries the alias that stands for the key and its character profile.
     """
     keys = with_char_profile(_keyed_aliases(aliases).filter("klen > 0"))
-    about = keys.select(F.col("key").alias("key_b"), "best",
-                        *[F.col(c).alias("b" + c) for c in PROFILE_FIELDS])
-    return segment_index(keys, threshold, any_length=True).join(about, "key_b")
+    return segment_index(keys, threshold, any_length=True)
 
 
 def _similar(keys: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
     """``key, alias_name, customer_id, score``: the best alias of every key that has one."""
     keys = with_char_profile(keys.select("key", "klen").filter("klen > 0").distinct())
-    probes = segment_probes(keys, threshold, any_length=True).join(
-        keys.select(F.col("key").alias("key_a"),
-                    *[F.col(c).alias("a" + c) for c in PROFILE_FIELDS]), "key_a")
-    found = (probes.join(index, ["lb", "tau", "i", "seg"]).filter(may_match(threshold))
+    probes = segment_probes(keys, threshold, any_length=True)
+    found = (segment_matches(probes, index, threshold)
              .select("key_a", "key_b", "la", "lb", "best").distinct()
              .withColumn("lcs", lcs_column(F.col("key_a"), F.col("key_b"))))
     score = score_from_lcs(F.col("lcs"), F.col("la"), F.col("lb"))
