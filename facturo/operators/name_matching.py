@@ -40,8 +40,8 @@ def _similar(keys: DataFrame, index: DataFrame, threshold: int) -> DataFrame:
     """``key, alias_name, customer_id, score``: the best alias of every key that has one."""
     keys = with_char_profile(keys.select("key", "klen").filter("klen > 0").distinct())
     probes = segment_probes(keys, threshold, any_length=True)
-    found = (segment_matches(probes, index, threshold)
-             .select("key_a", "key_b", "la", "lb", "best").distinct()
+    found = (stored(segment_matches(probes, index, threshold)
+                    .select("key_a", "key_b", "la", "lb", "best").distinct(), "alias-candidates")
              .withColumn("lcs", lcs_column(F.col("key_a"), F.col("key_b"))))
     score = score_from_lcs(F.col("lcs"), F.col("la"), F.col("lb"))
     return (found.filter(meets_threshold(F.col("lcs"), F.col("la"), F.col("lb"), threshold))
