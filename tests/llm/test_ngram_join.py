@@ -1,7 +1,9 @@
 import random
 import re
 
-from facturo.llm.ngram_join import similar_documents
+from facturo.llm import ngram_join
+from facturo.llm.ngram_join import shingle_frequencies, similar_documents
+from facturo.session import stored
 from tests.test_components import smallest_reachable
 
 
@@ -44,3 +46,26 @@ def test_repeated_rows_no_id_and_no_rows(spark):
     got = sorted(map(tuple, similar_documents(docs).collect()), key=str)
     assert got == [(1, 1, 1), (1, 1, 1), (None, 1, None)]
     assert similar_documents(docs.limit(0)).collect() == []
+
+
+def test_counts_of_any_size(spark):
+    # Made-up texts: one shingle in 300 documents, another in two.
+    docs = spark.createDataFrame([("a b c",)] * 300 + [("d e f",)] * 2, "text string").coalesce(1)
+    table = shingle_frequencies(docs, 3)
+    assert sorted(table[table > 0].tolist()) == [2, 300]
+
+
+def test_whole_sets_are_never_stored(spark, monkeypatch):
+    tables = {}
+
+    def note(df, purpose, **more):
+        tables[purpose] = [name for name, kind in df.dtypes if kind == "array<bigint>"]
+        return stored(df, purpose, **more)
+
+    monkeypatch.setattr(ngram_join, "stored", note)
+    # Made-up texts that differ in the last word.
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text + " x"), (2, text + " y")], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents(docs, 3, 90).collect()} == {1}
+    assert "texts" in tables
+    assert {p for p, arrays in tables.items() if arrays} == {"signatures"}
