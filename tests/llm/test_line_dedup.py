@@ -2,7 +2,9 @@ import random
 
 import pytest
 
+from facturo.llm import line_dedup
 from facturo.llm.line_dedup import _many_edits_within, edits_within, repeated_lines, without_repeated_lines
+from facturo.session import stored
 
 # Made-up line of 250 words.
 LONG = " ".join(f"word{i}" for i in range(250))
@@ -87,3 +89,22 @@ def test_scripts_without_spaces(spark):
                          (3, chinese.replace("公", "花"))])
     assert {tuple(r) for r in repeated_lines(docs).collect()} == {
         (2, 1, 1, 1), (2, 2, 1, 0), (3, 0, 1, 0)}
+
+
+def test_each_distinct_line_is_described_once(spark, monkeypatch):
+    tables = {}
+
+    def note(df, purpose, **more):
+        tables[purpose] = stored(df, purpose, **more)
+        return tables[purpose]
+
+    monkeypatch.setattr(line_dedup, "stored", note)
+    # Made-up lines: three equal ones and another.
+    docs = spark.createDataFrame([(1, "one two three four five\nsix seven eight nine ten"),
+                                  (2, "One two, three four five\none two three four five")],
+                                 "doc_id long, text string")
+    found = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(2, 0, 1, 0), (2, 1, 1, 0)}
+    described = tables["first-lines"].select("first.doc_id", "first.line", "n", "keys").collect()
+    assert {(r.doc_id, r.line, r.n, len(r["keys"])) for r in described} == {(1, 0, 3, 16),
+                                                                        (1, 1, 1, 16)}
