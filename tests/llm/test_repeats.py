@@ -1,3 +1,5 @@
+import os
+
 from facturo.llm.repeats import repeated_passages, without_repeated_passages
 
 # Made-up passage of 60 words in five sentences.
@@ -51,3 +53,11 @@ def test_passages_cut_anywhere_and_whole_lines(spark):
                          (4, "again " * 100)])
     got = {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}
     assert got == {2: "some own words and more\n", 4: "again " * 40}
+
+
+def test_only_the_repeats_stay_on_disk(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = repeated_passages(frame(spark, [(1, PASSAGE), (2, PASSAGE)]))
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left == {"repeats"} and found.count() == 1
