@@ -1,3 +1,4 @@
+import os
 import random
 
 import pytest
@@ -108,3 +109,14 @@ def test_each_distinct_line_is_described_once(spark, monkeypatch):
     described = tables["first-lines"].select("first.doc_id", "first.line", "n", "keys").collect()
     assert {(r.doc_id, r.line, r.n, len(r["keys"])) for r in described} == {(1, 0, 3, 16),
                                                                         (1, 1, 1, 16)}
+
+
+def test_keys_are_stored_for_distinct_lines_only(spark):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    line = "one two three four five six"
+    docs = spark.createDataFrame([(1, line), (2, line)], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 0, 1, 0)]
+    with_keys = [name for name in set(os.listdir(folder)) - before
+                 if "keys" in spark.read.parquet(f"{folder}/{name}").columns]
+    assert [name.rsplit("-", 1)[0] for name in with_keys] == ["first-lines"]
